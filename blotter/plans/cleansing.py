@@ -30,7 +30,7 @@ CLEAN_VIEW = "incidents_clean"
 MEDIAN_KEYS = ["report_year", "report_month", "highest_offense_code"]
 
 
-def _median_key_columns():
+def median_key_columns():
     return [F.year("report_date"), F.month("report_date"), F.col("highest_offense_code")]
 
 
@@ -42,7 +42,7 @@ def backfill_zips(raw: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFr
 def clearance_medians(backfilled: DataFrame) -> DataFrame:
     """Median clearance date per (report year, report month, offense code), plus group size."""
     return group_median_date(
-        backfilled, _median_key_columns(), MEDIAN_KEYS, "clearance_date", "median_clearance_date"
+        backfilled, median_key_columns(), MEDIAN_KEYS, "clearance_date", "median_clearance_date"
     )
 
 
@@ -52,7 +52,7 @@ def cleanse(backfilled: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataF
     imputed = impute_from_groups(
         kept,
         clearance_medians(backfilled),
-        _median_key_columns(),
+        median_key_columns(),
         MEDIAN_KEYS,
         "clearance_date",
         "median_clearance_date",

@@ -52,3 +52,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming a stored table.
+
+    A table stored as a folder of files is watched as that folder. A table stored as a
+    single file is watched through its parent folder, restricted to that file's name, since
+    a file stream source always lists a folder.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return str(hadoop_path.getParent()), hadoop_path.getName()
