@@ -20,15 +20,6 @@ from pyspark.sql import functions as F
 _SUMMARY_SCHEMA = "value string, is_null boolean, count long"
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the next-largest count and drop the rest."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def misra_gries_summaries(df: DataFrame, column: str, capacity: int) -> DataFrame:
     """One Misra-Gries summary of at most ``capacity`` counters per task.
 
@@ -37,6 +28,14 @@ def misra_gries_summaries(df: DataFrame, column: str, capacity: int) -> DataFram
     own value.
     """
 
+    def reduce(counts: pd.Series) -> pd.Series:
+        # Keep at most ``capacity`` counters: subtract the next-largest count, drop the rest.
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         nulls = 0
@@ -44,7 +43,7 @@ def misra_gries_summaries(df: DataFrame, column: str, capacity: int) -> DataFram
             values = batch[column]
             nulls += int(values.isna().sum())
             counts = counts.add(values.dropna().value_counts(), fill_value=0).astype("int64")
-            counts = _reduce(counts, capacity)
+            counts = reduce(counts)
         out = pd.DataFrame({"value": counts.index.astype(str), "is_null": False, "count": counts.to_numpy()})
         if nulls:
             out = pd.concat([out, pd.DataFrame({"value": [None], "is_null": [True], "count": [nulls]})])

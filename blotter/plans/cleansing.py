@@ -23,6 +23,7 @@ from blotter.functions.expressions import clearance_reason
 from blotter.operators.fill import fill_from_peers, group_median_date, impute_from_groups
 from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
 from blotter.schema import CLEAN_COLUMNS, NO_CATEGORY, RAW_COLUMNS, UNKNOWN_LOCATION
+from blotter.session import materialize
 from blotter.sources.tables import read_incidents
 
 CLEAN_VIEW = "incidents_clean"
@@ -92,9 +93,47 @@ def publish_clean(clean: DataFrame, path: str | None = None) -> DataFrame:
     return clean.sparkSession.table(CLEAN_VIEW)
 
 
+# Working datasets already published in this application, keyed by the version of the raw
+# table they were built from.
+_PUBLISHED: dict[tuple, DataFrame] = {}
+
+
+def table_version(spark: SparkSession, df: DataFrame) -> tuple:
+    """Identify the stored version of a file-based table: its files, sizes and change times.
+
+    Only the folders' listings are read (driver-side metadata), never the rows.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        entries.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(entries)
+
+
 def clean_incidents(spark: SparkSession, folder: str, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Read the raw table of ``folder``, repair and cleanse it, and publish the view."""
-    return publish_clean(cleanse(backfill_zips(read_incidents(spark, folder), policy), policy))
+    """The cleansed working dataset of ``folder``'s raw table, published as ``incidents_clean``.
+
+    The dataset is built and materialised (checkpointed to the shared folder when the session
+    names one) once per version of the raw table; later analyses in the same application read
+    it instead of repeating the repair steps. A changed raw table gets a fresh build.
+    """
+    raw = read_incidents(spark, folder)
+    key = (spark.sparkContext.applicationId, table_version(spark, raw), policy)
+    published = _PUBLISHED.get(key)
+    if published is None:
+        published = materialize(cleanse(backfill_zips(raw, policy), policy))
+        _PUBLISHED[key] = published
+    return publish_clean(published)
+
+
+def forget_published() -> None:
+    """Drop the working datasets kept for reuse (releasing any cached copies)."""
+    for df in _PUBLISHED.values():
+        df.unpersist()
+    _PUBLISHED.clear()
 
 
 # Named jobs over a data folder.

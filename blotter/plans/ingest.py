@@ -27,9 +27,21 @@ SAMPLE_SEED = 10
 SAMPLE_KEYS = ["incident_number"] + [name for name, dtype in RAW_FIELDS if dtype.typeName() == "string"]
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread export files over all cores when the export arrived in fewer pieces.
+
+    A large export is read in many splits already and is left as it is; a small one (a few
+    files packed into one Parquet file) is redistributed so that parsing runs in parallel.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "file_name")
+
+
 def load_export(files: DataFrame, target: str) -> DataFrame:
     """Parse export files into typed raw rows and replace the table at ``target`` with them."""
-    return replace_table(parse_export(files), target)
+    return replace_table(parse_export(spread_files(files)), target)
 
 
 def export_to_clean(files: DataFrame, target: str, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:

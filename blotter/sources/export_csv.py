@@ -44,7 +44,9 @@ MAX_FIELDS = 64
 TIMESTAMP_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 
 _FIELD_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A small input buffer: each record is parsed on its own, and the parser's default buffer
+# (about a million characters) would be allocated for every one of them.
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
 
 
 def normalize_header_name(name: Column) -> Column:
@@ -66,9 +68,14 @@ def rename_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*new)
 
 
-def _fields(record: Column) -> Column:
-    parsed = F.from_csv(record, F.lit(_FIELD_SCHEMA), _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _with_fields(df: DataFrame, record: str, out: str, keep: list[str]) -> DataFrame:
+    """Parse the CSV record in column ``record`` into an array column ``out``.
+
+    The record is parsed once into a struct in its own projection; the array is then built
+    from that struct's fields, so the parser never runs once per field.
+    """
+    parsed = df.select(*keep, F.from_csv(F.col(record), F.lit(_FIELD_SCHEMA), _CSV_OPTIONS).alias("_parsed"))
+    return parsed.select(*keep, F.array(*[F.col("_parsed")[f"f{i}"] for i in range(MAX_FIELDS)]).alias(out))
 
 
 def null_missing(text: Column) -> Column:
@@ -80,28 +87,38 @@ def _fail(message: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(value.cast("string"), F.lit("NULL"))))
 
 
-def parse_timestamp_text(text: Column, column: str) -> Column:
-    """Parse ``M/D/YYYY h:mm:ss AM`` into a zone-free timestamp, failing on malformed text.
+def timestamp_parts(text: Column) -> Column:
+    """Split export timestamp text into [month, day, year, hour, minute, second, AM|PM].
+
+    NULL unless the whole text has the export form.
+    """
+    return F.when(F.regexp_like(text, F.lit(TIMESTAMP_PATTERN)), F.split(text, "[/ :]"))
+
 
-    The parts are assembled directly into a ``timestamp_ntz``, so the wall-clock reading is
-    kept whatever the session time zone (no daylight-saving gap can move it).
+def timestamp_from_parts(parts: Column, text: Column, column: str) -> Column:
+    """Assemble a zone-free timestamp from :func:`timestamp_parts`, failing on bad text.
+
+    The parts go directly into a ``timestamp_ntz``, so the wall-clock reading is kept
+    whatever the session time zone (no daylight-saving gap can move it).
     """
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i).cast("int")
+        return F.element_at(parts, i).cast("int")
 
     hour12 = part(4)
-    pm = F.upper(F.regexp_extract(text, TIMESTAMP_PATTERN, 7)) == "PM"
+    pm = F.upper(F.element_at(parts, 7)) == "PM"
     hour = F.when((hour12 >= 1) & (hour12 <= 12), F.pmod(hour12, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    matched = F.regexp_like(text, F.lit(TIMESTAMP_PATTERN))
-    value = F.when(
-        matched,
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6).cast("decimal(8,6)")),
-    )
+    value = F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6).cast("decimal(8,6)"))
     return F.when(text.isNotNull() & value.isNull(), _fail(f"Malformed timestamp in {column}: ", text)).otherwise(
         value
     )
 
 
+def parse_timestamp_text(text: Column, column: str) -> Column:
+    """Parse ``M/D/YYYY h:mm:ss AM`` into a zone-free timestamp, failing on malformed text."""
+    return timestamp_from_parts(timestamp_parts(text), text, column)
+
+
 def parse_date_text(text: Column, column: str) -> Column:
     """Parse ``M/D/YYYY`` into a date, failing on malformed text."""
     value = F.when(F.regexp_like(text, F.lit(r"^\d{1,2}/\d{1,2}/\d{4}$")), F.try_to_date(text, EXPORT_DATE_FORMAT))
@@ -115,12 +132,20 @@ def parse_number_text(text: Column, column: str, dtype: T.DataType) -> Column:
 
 
 def convert_text_columns(df: DataFrame) -> DataFrame:
-    """Convert the 27 text columns of a raw export to their typed form."""
+    """Convert the 27 text columns of a raw export to their typed form.
+
+    Timestamp texts are split into their parts in a first projection, so each is matched
+    against the pattern once.
+    """
+    split = df.select(
+        *[F.col(n) for n, _ in RAW_FIELDS],
+        *[timestamp_parts(F.col(n)).alias(f"_parts_{n}") for n in EXPORT_TIMESTAMP_COLUMNS],
+    )
     converted = []
     for name, dtype in RAW_FIELDS:
         text = F.col(name)
         if name in EXPORT_TIMESTAMP_COLUMNS:
-            value = parse_timestamp_text(text, name)
+            value = timestamp_from_parts(F.col(f"_parts_{name}"), text, name)
         elif name in EXPORT_DATE_COLUMNS:
             value = parse_date_text(text, name)
         elif isinstance(dtype, T.StringType):
@@ -128,7 +153,7 @@ def convert_text_columns(df: DataFrame) -> DataFrame:
         else:
             value = parse_number_text(text, name, dtype)
         converted.append(value.cast(dtype).alias(name))
-    return df.select(*converted)
+    return split.select(*converted)
 
 
 def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
@@ -137,9 +162,12 @@ def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
     Missing-value tokens are already NULL; nothing else is converted. Files may order their
     columns differently: fields are picked by the normalised header name.
     """
-    records = F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0)
-    header = F.transform(_fields(F.element_at(records, 1)), normalize_header_name)
-    per_file = files.select(records.alias("records"), header.alias("header"))
+    # Each step reads the columns the previous one computed, so the file text is scanned by
+    # the record pattern once and the header line is parsed once per file.
+    per_file = files.select(F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0).alias("records"))
+    per_file = per_file.select("records", F.element_at(F.col("records"), 1).alias("_header_line"))
+    per_file = _with_fields(per_file, "_header_line", "_header_fields", ["records"])
+    per_file = per_file.select("records", F.transform("_header_fields", normalize_header_name).alias("header"))
 
     present = F.filter(F.col("header"), lambda h: h.isNotNull())
     clash = F.size(F.array_distinct(present)) != F.size(present)
@@ -155,11 +183,14 @@ def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
         )
         positions.append(checked.alias(f"_pos_{name}"))
 
+    # Header positions are computed per file in their own projection: expressions placed next
+    # to a generator in one select would be evaluated again for every generated line.
+    per_file = per_file.select("records", *positions)
     lines = per_file.select(
-        *positions,
+        *[F.col(f"_pos_{n}") for n, _ in RAW_FIELDS],
         F.explode(F.slice(F.col("records"), 2, F.greatest(F.size("records") - 1, F.lit(0)))).alias("record"),
     )
-    fields = lines.select(*[F.col(f"_pos_{n}") for n, _ in RAW_FIELDS], _fields(F.col("record")).alias("fields"))
+    fields = _with_fields(lines, "record", "fields", [f"_pos_{n}" for n, _ in RAW_FIELDS])
     return fields.select(
         *[null_missing(F.element_at(F.col("fields"), F.col(f"_pos_{n}"))).alias(n) for n, _ in RAW_FIELDS]
     )
