@@ -23,7 +23,7 @@ from blotter.functions.expressions import clearance_reason
 from blotter.operators.fill import fill_from_peers, group_median_date, impute_from_groups
 from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
 from blotter.schema import CLEAN_COLUMNS, NO_CATEGORY, RAW_COLUMNS, UNKNOWN_LOCATION
-from blotter.session import materialize
+from blotter.session import store_table
 from blotter.sources.tables import read_incidents
 
 CLEAN_VIEW = "incidents_clean"
@@ -116,15 +116,16 @@ def table_version(spark: SparkSession, df: DataFrame) -> tuple:
 def clean_incidents(spark: SparkSession, folder: str, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
     """The cleansed working dataset of ``folder``'s raw table, published as ``incidents_clean``.
 
-    The dataset is built and materialised (checkpointed to the shared folder when the session
-    names one) once per version of the raw table; later analyses in the same application read
-    it instead of repeating the repair steps. A changed raw table gets a fresh build.
+    The dataset is built once per version of the raw table and stored as a Parquet table in
+    the session's shared checkpoint folder (cached when the session names none); later
+    analyses in the same application read only the columns they need from it instead of
+    repeating the repair steps. A changed raw table gets a fresh build.
     """
     raw = read_incidents(spark, folder)
     key = (spark.sparkContext.applicationId, table_version(spark, raw), policy)
     published = _PUBLISHED.get(key)
     if published is None:
-        published = materialize(cleanse(backfill_zips(raw, policy), policy))
+        published = store_table(cleanse(backfill_zips(raw, policy), policy), "incidents_clean")
         _PUBLISHED[key] = published
     return publish_clean(published)
 

@@ -86,3 +86,17 @@ def materialize(df: DataFrame) -> DataFrame:
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached
+
+
+def store_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
+
+    Unlike an RDD checkpoint, the stored table is columnar: each later reader scans only the
+    columns it selects and skips row groups by their statistics. Without a shared folder (a
+    local run) the rows are cached in memory and on disk instead.
+    """
+    if not checkpoint_root(df.sparkSession):
+        return materialize(df)
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
