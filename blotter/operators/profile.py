@@ -78,7 +78,14 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def count_where(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
-    """One row holding, for each named condition, the number of rows where it is true."""
+    """One row holding, for each named condition, the number of rows where it is true.
+
+    A single condition becomes a filter, which the Parquet scan can push down to skip row
+    groups; several conditions share one scan.
+    """
+    if len(conditions) == 1:
+        (name, condition), = conditions.items()
+        return df.where(condition).agg(F.count(F.lit(1)).alias(name))
     return df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in conditions.items()])
 
 

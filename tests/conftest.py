@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 # Python workers started by Spark import the package from the same place.
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-from blotter.session import build_session  # noqa: E402
+from blotter.session import build_session
 
 
 @pytest.fixture(scope="session")
