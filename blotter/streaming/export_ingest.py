@@ -2,22 +2,28 @@
 
 A Structured Streaming query watches a folder of arriving export tables (Parquet files of
 ``file_name``, ``exported_at``, ``content`` rows), parses each new file with the same
-parser as the batch load and appends the typed rows to the raw table. The file sink and the
-checkpoint together make each file's rows land exactly once: after a stop, a restart with
-the same checkpoint resumes at the first unprocessed file, and a batch interrupted half-way
-is rewritten rather than duplicated. Malformed dates fail the query.
+parser as the batch load and appends the typed rows to the raw table. Each micro-batch is
+written to its own folder (``batch_id=<n>``) with an overwrite, and the checkpoint records
+which files each batch holds, so every file's rows land exactly once: after a stop, a
+restart with the same checkpoint resumes at the first unprocessed file, and a batch
+interrupted half-way is rewritten rather than duplicated. A batch of only a few files is
+spread over all cores before parsing, as in the batch load. Malformed dates fail the query.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.schema import EXPORT_SCHEMA, RAW_SCHEMA
+from blotter.plans.ingest import spread_files
+from blotter.schema import EXPORT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from blotter.session import work_folder
 from blotter.sources.export_csv import parse_export
 from blotter.sources.tables import stream_source
 
+BATCH_COLUMN = "batch_id"
+
 
 def start_export_ingest(
     spark: SparkSession,
@@ -39,11 +45,13 @@ def start_export_ingest(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    rows = parse_export(reader.parquet(source))
+    root = table.rstrip("/")
+
+    def append_batch(files: DataFrame, batch_id: int) -> None:
+        parse_export(spread_files(files)).write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+
     writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table)
+        reader.parquet(source).writeStream.foreachBatch(append_batch)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -51,8 +59,13 @@ def start_export_ingest(
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The raw rows a streaming ingest has committed so far."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table)
+    """The raw rows a streaming ingest has committed so far (none before its first batch)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], RAW_SCHEMA)
+    stored = T.StructType([*RAW_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(stored).parquet(table).select(*RAW_COLUMNS)
 
 
 def ingest_exports(spark: SparkSession, table: str, target: str | None = None) -> DataFrame:
