@@ -109,6 +109,10 @@ def cleared_ratio_by_offense(spark: SparkSession, folder: str) -> DataFrame:
     return A.cleared_ratio_by_offense(_clean(spark, folder))
 
 
+def cleared_ratio_by_location_type(spark: SparkSession, folder: str) -> DataFrame:
+    return A.cleared_ratio_by_location_type(_clean(spark, folder))
+
+
 def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return A.weekday_hour_matrix(_clean(spark, folder))
 

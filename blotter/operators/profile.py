@@ -159,6 +159,36 @@ def unknown_codes(df: DataFrame, dictionary: DataFrame, key: str, name: str = "r
     return used.join(dictionary.select(key).distinct(), key, "left_anti")
 
 
+def dictionary_drift(
+    df: DataFrame, dictionary: DataFrame, key: str, value: str, canonical: str, name: str = "rows"
+) -> DataFrame:
+    """Texts of ``value`` that differ from the dictionary's text for the same ``key``.
+
+    Rows are first reduced to one count per (key, text) pair, so only those few pairs meet
+    the dictionary in the join. A NULL text counts as differing. ``case_or_spacing_only``
+    tells whether the text matches once case and runs of spaces are normalised.
+    """
+
+    def squashed(c: Column) -> Column:
+        return F.upper(F.trim(F.regexp_replace(c, " +", " ")))
+
+    pairs = df.where(F.col(key).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias(name))
+    reference = dictionary.select(key, F.col(value).alias(canonical))
+    return (
+        pairs.join(reference, key, "inner")
+        .where(~F.col(value).eqNullSafe(F.col(canonical)))
+        .select(
+            key,
+            value,
+            canonical,
+            F.coalesce(squashed(F.col(value)) == squashed(F.col(canonical)), F.lit(False)).alias(
+                "case_or_spacing_only"
+            ),
+            name,
+        )
+    )
+
+
 def long_format(df: DataFrame, entries: list[tuple[str, str | None, str | Column]]) -> DataFrame:
     """Turn a one-row metrics frame into rows of (check, column_name, value double)."""
     structs = [

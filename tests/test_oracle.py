@@ -31,6 +31,7 @@ CASES = [
     (validation.zip_conflict_addresses, validation.ZIP_CONFLICT_ADDRESSES_SQL),
     (validation.offense_code_conflicts, validation.OFFENSE_CODE_CONFLICTS_SQL),
     (validation.unknown_offense_codes, validation.UNKNOWN_OFFENSE_CODES_SQL),
+    (validation.offense_dictionary_drift, validation.OFFENSE_DICTIONARY_DRIFT_SQL),
     (validation.raw_quality_report, validation.RAW_QUALITY_REPORT_SQL),
     (cleansing.zip_backfill, cleansing.ZIP_BACKFILL_SQL),
     (cleansing.group_median_clearance_date, cleansing.GROUP_MEDIAN_CLEARANCE_DATE_SQL),
