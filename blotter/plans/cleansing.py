@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from blotter.functions.expressions import clearance_reason
 from blotter.operators.fill import fill_from_peers, group_median_date, impute_from_groups
 from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
-from blotter.schema import CLEAN_COLUMNS, NO_CATEGORY, RAW_COLUMNS, UNKNOWN_LOCATION
+from blotter.schema import CLEAN_COLUMNS, INCIDENTS_TABLE, NO_CATEGORY, RAW_COLUMNS, UNKNOWN_LOCATION
 from blotter.session import store_table
-from blotter.sources.tables import read_incidents
+from blotter.sources.tables import read_incidents, table_path
 
 CLEAN_VIEW = "incidents_clean"
 
@@ -98,19 +98,20 @@ def publish_clean(clean: DataFrame, path: str | None = None) -> DataFrame:
 _PUBLISHED: dict[tuple, DataFrame] = {}
 
 
-def table_version(spark: SparkSession, df: DataFrame) -> tuple:
+def table_version(spark: SparkSession, path: str) -> tuple:
     """Identify the stored version of a file-based table: its files, sizes and change times.
 
-    Only the folders' listings are read (driver-side metadata), never the rows.
+    One recursive listing of the table's folder (paged by the file system, with sizes and
+    times included) is read on the driver; the rows are never read.
     """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
     entries = []
-    for name in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        entries.append((name, status.getLen(), status.getModificationTime()))
-    return tuple(entries)
+    while files.hasNext():
+        status = files.next()
+        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(entries))
 
 
 def clean_incidents(spark: SparkSession, folder: str, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -122,7 +123,8 @@ def clean_incidents(spark: SparkSession, folder: str, policy: JoinPolicy = DEFAU
     repeating the repair steps. A changed raw table gets a fresh build.
     """
     raw = read_incidents(spark, folder)
-    key = (spark.sparkContext.applicationId, table_version(spark, raw), policy)
+    version = table_version(spark, table_path(folder, INCIDENTS_TABLE))
+    key = (spark.sparkContext.applicationId, version, policy)
     published = _PUBLISHED.get(key)
     if published is None:
         published = store_table(cleanse(backfill_zips(raw, policy), policy), "incidents_clean")
