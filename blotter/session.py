@@ -10,6 +10,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Partition sizing for very large inputs, applied where the cluster sets none: scan splits
+# and post-shuffle partitions of about 256 MB, starting from 8192 shuffle partitions that
+# adaptive execution merges down to that size.
+SCALE_DEFAULTS: dict[str, str] = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "blotter",
@@ -23,6 +33,12 @@ def build_session(
     skew-join splitting), the session clock is UTC so that date formatting never shifts
     wall-clock values, and the web UI is off. ``checkpoint_dir`` is only applied when the
     cluster does not already name one in ``spark.checkpoint.dir``.
+
+    Partition sizing (:data:`SCALE_DEFAULTS`) is filled in only where the cluster's own
+    configuration leaves it unset. Without ``shuffle_partitions``, shuffles start from a high
+    partition count that adaptive execution coalesces to about 256 MB each, so a shuffle of
+    raw rows on a very large table never packs tens of gigabytes into one task, while a small
+    aggregate still ends up in a handful of partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,6 +57,13 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SCALE_DEFAULTS.items():
+        if key in conf or configured.contains(key):
+            continue
+        if key == "spark.sql.adaptive.coalescePartitions.initialPartitionNum" and shuffle_partitions:
+            continue
+        spark.conf.set(key, value)
     if checkpoint_dir and not checkpoint_root(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
