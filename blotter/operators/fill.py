@@ -30,6 +30,34 @@ def peer_donors(df: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
+def peer_fill_audit(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key that has both rows with and rows without ``value``: what the peer fill does.
+
+    Returns ``key``, ``chosen_<value>`` (the donor: most frequent known value, ties to the
+    lowest), ``chosen_rows`` (rows carrying it), ``known_rows`` (rows with any value),
+    ``distinct_values`` and ``rows_changed`` (rows the fill will give the donor). Built from
+    the same per-(key, value) counts as :func:`peer_donors`, so a hot key adds at most one row
+    per task and value to the shuffle.
+    """
+    per_value = df.where(F.col(key).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    known = F.col(value).isNotNull()
+    best = F.min(F.when(known, F.struct((-F.col("_n")).alias("neg_n"), F.col(value).alias("v"))))
+    audit = per_value.groupBy(key).agg(
+        best.alias("_best"),
+        F.coalesce(F.sum(F.when(known, F.col("_n"))), F.lit(0)).alias("known_rows"),
+        F.count(value).alias("distinct_values"),
+        F.coalesce(F.sum(F.when(~known, F.col("_n"))), F.lit(0)).alias("rows_changed"),
+    )
+    return audit.where(F.col("_best").isNotNull() & (F.col("rows_changed") > 0)).select(
+        key,
+        F.col("_best.v").alias(f"chosen_{value}"),
+        (-F.col("_best.neg_n")).alias("chosen_rows"),
+        "known_rows",
+        "distinct_values",
+        "rows_changed",
+    )
+
+
 def fill_from_peers(
     df: DataFrame, key: str, value: str, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:

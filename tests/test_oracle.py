@@ -29,6 +29,8 @@ CASES = [
     (validation.recoverable_zips, validation.RECOVERABLE_ZIPS_SQL),
     (validation.recoverable_row_count, validation.RECOVERABLE_ROW_COUNT_SQL),
     (validation.zip_conflict_addresses, validation.ZIP_CONFLICT_ADDRESSES_SQL),
+    (validation.zip_repair_audit, validation.ZIP_REPAIR_AUDIT_SQL),
+    (validation.clearance_lag_by_district, validation.CLEARANCE_LAG_BY_DISTRICT_SQL),
     (validation.offense_code_conflicts, validation.OFFENSE_CODE_CONFLICTS_SQL),
     (validation.unknown_offense_codes, validation.UNKNOWN_OFFENSE_CODES_SQL),
     (validation.offense_dictionary_drift, validation.OFFENSE_DICTIONARY_DRIFT_SQL),
