@@ -37,8 +37,10 @@ from blotter.schema import (
 # linear and free of deep backtracking.
 RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
 
-# Widest header the parser reads; a wider file fails rather than losing columns.
-MAX_FIELDS = 64
+# Widest header the parser reads: the 27 export columns and a few spare; a file with this
+# many fields or more fails rather than losing columns. Parsing cost grows with this width
+# for every record, so it is kept close to the export's own.
+MAX_FIELDS = 32
 
 # 12-hour export timestamp: month/day/year hour:minute:second AM|PM, padding optional.
 TIMESTAMP_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
@@ -95,8 +97,8 @@ def timestamp_parts(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(TIMESTAMP_PATTERN)), F.split(text, "[/ :]"))
 
 
-def timestamp_from_parts(parts: Column, text: Column, column: str) -> Column:
-    """Assemble a zone-free timestamp from :func:`timestamp_parts`, failing on bad text.
+def timestamp_from_parts(parts: Column) -> Column:
+    """Assemble a zone-free timestamp from :func:`timestamp_parts`; NULL for bad parts.
 
     The parts go directly into a ``timestamp_ntz``, so the wall-clock reading is kept
     whatever the session time zone (no daylight-saving gap can move it).
@@ -108,52 +110,62 @@ def timestamp_from_parts(parts: Column, text: Column, column: str) -> Column:
     hour12 = part(4)
     pm = F.upper(F.element_at(parts, 7)) == "PM"
     hour = F.when((hour12 >= 1) & (hour12 <= 12), F.pmod(hour12, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    value = F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6).cast("decimal(8,6)"))
-    return F.when(text.isNotNull() & value.isNull(), _fail(f"Malformed timestamp in {column}: ", text)).otherwise(
-        value
-    )
+    return F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6).cast("decimal(8,6)"))
+
+
+def date_from_text(text: Column) -> Column:
+    """``M/D/YYYY`` text as a date; NULL for text of another form."""
+    return F.when(F.regexp_like(text, F.lit(r"^\d{1,2}/\d{1,2}/\d{4}$")), F.try_to_date(text, EXPORT_DATE_FORMAT))
+
+
+def checked(value: Column, text: Column, message: str) -> Column:
+    """``value``, failing the query where ``text`` is present but gave no value."""
+    return F.when(text.isNotNull() & value.isNull(), _fail(message, text)).otherwise(value)
 
 
 def parse_timestamp_text(text: Column, column: str) -> Column:
     """Parse ``M/D/YYYY h:mm:ss AM`` into a zone-free timestamp, failing on malformed text."""
-    return timestamp_from_parts(timestamp_parts(text), text, column)
+    return checked(timestamp_from_parts(timestamp_parts(text)), text, f"Malformed timestamp in {column}: ")
 
 
 def parse_date_text(text: Column, column: str) -> Column:
     """Parse ``M/D/YYYY`` into a date, failing on malformed text."""
-    value = F.when(F.regexp_like(text, F.lit(r"^\d{1,2}/\d{1,2}/\d{4}$")), F.try_to_date(text, EXPORT_DATE_FORMAT))
-    return F.when(text.isNotNull() & value.isNull(), _fail(f"Malformed date in {column}: ", text)).otherwise(value)
+    return checked(date_from_text(text), text, f"Malformed date in {column}: ")
 
 
 def parse_number_text(text: Column, column: str, dtype: T.DataType) -> Column:
     """Cast numeric text, failing on text that is not a number of that kind."""
-    value = text.try_cast(dtype)
-    return F.when(text.isNotNull() & value.isNull(), _fail(f"Malformed number in {column}: ", text)).otherwise(value)
+    return checked(text.try_cast(dtype), text, f"Malformed number in {column}: ")
 
 
 def convert_text_columns(df: DataFrame) -> DataFrame:
     """Convert the 27 text columns of a raw export to their typed form.
 
-    Timestamp texts are split into their parts in a first projection, so each is matched
-    against the pattern once.
+    Three projections, each reading the columns the previous one computed: timestamp texts
+    are split into parts (one pattern match each), every typed value is computed once, and
+    then each value is checked against its text. Computing a value and checking it in the
+    same expression would evaluate each conversion twice.
     """
     split = df.select(
         *[F.col(n) for n, _ in RAW_FIELDS],
         *[timestamp_parts(F.col(n)).alias(f"_parts_{n}") for n in EXPORT_TIMESTAMP_COLUMNS],
     )
-    converted = []
+    values, checks = [], []
     for name, dtype in RAW_FIELDS:
         text = F.col(name)
+        if isinstance(dtype, T.StringType):
+            checks.append(text.alias(name))
+            continue
         if name in EXPORT_TIMESTAMP_COLUMNS:
-            value = timestamp_from_parts(F.col(f"_parts_{name}"), text, name)
+            value, kind = timestamp_from_parts(F.col(f"_parts_{name}")), "timestamp"
         elif name in EXPORT_DATE_COLUMNS:
-            value = parse_date_text(text, name)
-        elif isinstance(dtype, T.StringType):
-            value = text
+            value, kind = date_from_text(text), "date"
         else:
-            value = parse_number_text(text, name, dtype)
-        converted.append(value.cast(dtype).alias(name))
-    return split.select(*converted)
+            value, kind = text.try_cast(dtype), "number"
+        values.append(value.cast(dtype).alias(f"_value_{name}"))
+        checks.append(checked(F.col(f"_value_{name}"), text, f"Malformed {kind} in {name}: ").alias(name))
+    typed = split.select(*[F.col(n) for n, _ in RAW_FIELDS], *values)
+    return typed.select(*checks)
 
 
 def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
