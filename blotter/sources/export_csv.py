@@ -138,6 +138,25 @@ def parse_number_text(text: Column, column: str, dtype: T.DataType) -> Column:
     return checked(text.try_cast(dtype), text, f"Malformed number in {column}: ")
 
 
+# Year-first 24-hour text form of a timestamp, whole seconds.
+CANONICAL_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def normalize_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rewrite timestamp columns through their year-first 24-hour text and back.
+
+    Fractional seconds are dropped and NULL stays NULL; at whole-second precision nothing
+    changes. Parsed export timestamps are already whole seconds, so the load does not need
+    this step; it serves tables from other sources that carry fractions of a second.
+    """
+    return df.withColumns(
+        {
+            c: F.to_timestamp_ntz(F.date_format(c, CANONICAL_TIMESTAMP_FORMAT), F.lit(CANONICAL_TIMESTAMP_FORMAT))
+            for c in columns
+        }
+    )
+
+
 def convert_text_columns(df: DataFrame) -> DataFrame:
     """Convert the 27 text columns of a raw export to their typed form.
 

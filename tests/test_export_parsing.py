@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import types as T
 
 from blotter.schema import EXPORT_SCHEMA, MISSING_TOKENS, RAW_FIELDS
-from blotter.sources.export_csv import normalize_names, parse_export
+from blotter.sources.export_csv import normalize_names, normalize_timestamps, parse_export, read_export_folder
 from blotter.sources.tables import read_export_files
 from oracle import normalized, spark_rows
 
@@ -117,3 +117,26 @@ def test_stored_exports_match_brute_force(spark, data_root, scale):
     files = read_export_files(spark, os.path.join(data_root, scale))
     contents = [r["content"] for r in files.select("content").collect()]
     assert normalized(spark_rows(parse_export(files))) == normalized(brute_force_parse(contents))
+
+
+def test_folder_of_csv_files_matches_brute_force(spark, scratch):
+    contents = [_file(HEADER, LINES), _file(HEADER, LINES[1:], list(reversed(range(len(HEADER)))))]
+    for i, content in enumerate(contents):
+        with open(os.path.join(scratch, f"export_{i}.csv"), "w", newline="") as out:
+            out.write(content)
+    files = read_export_folder(spark, os.path.join(scratch, "*.csv"))
+    assert sorted(os.path.basename(r[0]) for r in files.select("file_name").collect()) == [
+        "export_0.csv", "export_1.csv"
+    ]
+    assert normalized(spark_rows(parse_export(files))) == normalized(brute_force_parse(contents))
+
+
+def test_normalize_timestamps_keeps_whole_seconds_and_drops_fractions(spark):
+    rows = [
+        (dt.datetime(2020, 1, 5, 0, 5), dt.datetime(2020, 3, 8, 2, 30, 15)),
+        (dt.datetime(2024, 3, 10, 2, 30, 0, 250000), None),
+    ]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    got = [tuple(r) for r in normalize_timestamps(df, ["a", "b"]).collect()]
+    assert got == [rows[0], (dt.datetime(2024, 3, 10, 2, 30, 0), None)]
+    assert normalize_timestamps(df, ["a", "b"]).schema == df.schema
