@@ -1,68 +1,40 @@
 """Approximate summaries for very large tables.
 
-``heavy_hitters`` finds the most frequent values of a column with mergeable Misra-Gries
-summaries: every task keeps at most ``ceil(1 / error)`` counters whatever its input, the
-summaries are added up per value across tasks (a distributed aggregation), and the top
-values by estimate are taken. Each estimate undercounts its value by at most
-``error * rows``, so every value whose true count exceeds the k-th largest count by more
-than ``2 * error * rows`` is reported.
+``heavy_hitters`` finds the most frequent values of a column with Spark's ``approx_top_k``
+aggregate: every task keeps a mergeable frequent-items sketch of a fixed number of counters
+whatever its input, the sketches are merged, and the values with the largest estimates are
+taken. With ``m`` counters an estimate is off by at most ``3.5 * rows / m``, so tracking
+``4 / error`` counters keeps every estimate within ``error * rows`` of the true count. Then
+every value whose true count exceeds the k-th largest count by more than
+``2 * error * rows`` is reported, since at most ``k - 1`` other values can have a larger
+estimate.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "value string, is_null boolean, count long"
-
-
-def misra_gries_summaries(df: DataFrame, column: str, capacity: int) -> DataFrame:
-    """One Misra-Gries summary of at most ``capacity`` counters per task.
-
-    Arrow batches are folded into the running summary one at a time, so a task never holds
-    more than ``capacity`` counters plus one batch's distinct values. NULL is counted as its
-    own value.
-    """
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Keep at most ``capacity`` counters: subtract the next-largest count, drop the rest.
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        nulls = 0
-        for batch in batches:
-            values = batch[column]
-            nulls += int(values.isna().sum())
-            counts = counts.add(values.dropna().value_counts(), fill_value=0).astype("int64")
-            counts = reduce(counts)
-        out = pd.DataFrame({"value": counts.index.astype(str), "is_null": False, "count": counts.to_numpy()})
-        if nulls:
-            out = pd.concat([out, pd.DataFrame({"value": [None], "is_null": [True], "count": [nulls]})])
-        yield out
-
-    return df.select(F.col(column).cast("string").alias(column)).mapInPandas(summarize, _SUMMARY_SCHEMA)
+# Largest number of counters the aggregate accepts.
+MAX_TRACKED = 1_000_000
 
 
 def heavy_hitters(df: DataFrame, column: str, k: int, error: float, name: str) -> DataFrame:
-    """The ``k`` values of ``column`` with the largest estimated counts (ties to the smaller
-    value, NULL last) and their estimates, which undercount by at most ``error`` x rows.
+    """The ``k`` values of ``column`` with the largest estimated counts and their estimates,
+    each within ``error`` x rows of the true count. NULL is a value of its own.
 
-    The NULL counter is kept exactly, since every task counts NULLs in full.
+    The sketch is asked for twice as many candidates as needed. The final order (estimate,
+    then the value, NULL last) therefore picks ties among more than the ``k`` leaders, so
+    the choice does not rest on the sketch's internal order.
     """
-    capacity = math.ceil(1.0 / error)
-    merged = (
-        misra_gries_summaries(df, column, capacity)
-        .groupBy("value", "is_null")
-        .agg(F.sum("count").alias(name))
+    tracked = math.ceil(4.0 / error)
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"error {error} needs {tracked} counters; at most {MAX_TRACKED} are supported")
+    candidates = min(2 * k, tracked)
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {candidates}, {tracked})").alias("_top"))
+    items = top.select(F.explode("_top").alias("_t")).select(
+        F.col("_t.item").alias(column), F.col("_t.count").cast("long").alias(name)
     )
-    ranked = merged.orderBy(F.col(name).desc(), F.col("is_null").asc(), F.col("value").asc())
-    return ranked.limit(k).select(F.col("value").alias(column), F.col(name).cast("long"))
+    return items.orderBy(F.col(name).desc(), F.col(column).isNull(), F.col(column).asc()).limit(k)

@@ -33,12 +33,12 @@ def test_heavy_hitters_bounds_on_skewed_values(spark):
     n = len(values)
     assert len(got) == k
     for value, estimate in got.items():
-        assert truth[value] - error * n <= estimate <= truth[value]
+        assert abs(estimate - truth[value]) <= error * n
     kth = sorted(truth.values(), reverse=True)[k - 1]
     for value, count in truth.items():
         if count > kth + 2 * error * n:
             assert value in got
-    assert got["hot"] == 3000 and got[None] == 500
+    assert "hot" in got and None in got
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -53,7 +53,12 @@ def test_approx_top_offenses_within_bound(spark, data_root, scale):
     estimates = approximate.approx_top_offenses(spark, folder).collect()
     assert len(estimates) == min(analysis.TOP_K, len(truth))
     for value, estimate in estimates:
-        assert truth[value] - approximate.HEAVY_HITTER_ERROR * n <= estimate <= truth[value]
+        assert abs(estimate - truth[value]) <= approximate.HEAVY_HITTER_ERROR * n
+    kth = sorted(truth.values(), reverse=True)[len(estimates) - 1]
+    reported = {value for value, _ in estimates}
+    for value, count in truth.items():
+        if count > kth + 2 * approximate.HEAVY_HITTER_ERROR * n:
+            assert value in reported
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])

@@ -53,6 +53,13 @@ def test_analyses_run_without_python(spark, folder, name):
         assert operator not in plan
 
 
+def test_heavy_hitters_run_without_python(spark, folder):
+    from blotter.plans import approximate
+
+    plan = plan_text(approximate.approx_top_offenses(spark, folder))
+    assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
+
+
 def test_top_list_join_is_broadcast(spark, folder):
     plan = plan_text(jobs.duration_top_offenses(spark, folder))
     assert "BroadcastExchange" in plan and "LeftSemi" in plan
