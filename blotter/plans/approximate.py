@@ -1,7 +1,7 @@
 """Approximate versions of the heavier profiles and analyses, for very large tables.
 
 Each keeps a fixed-size sketch per group and task (HyperLogLog++ registers, quantile
-summaries, Misra-Gries counters), so memory and shuffle volume stay bounded however many
+summaries, frequent-items counters), so memory and shuffle volume stay bounded however many
 rows a column or group holds, and each states its error bound.
 """
 
