@@ -7,6 +7,8 @@ task unreduced.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -56,12 +58,16 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the distinct non-NULL values of each column.
+    """HyperLogLog estimates of the distinct non-NULL values of each column.
 
-    One pass with a fixed-size sketch per column and task; the estimate does not depend on
-    row order or partitioning. ``rsd`` is the relative standard deviation of the estimate.
+    One pass with a fixed-size sketch per column and task (``2**lg_k`` registers, where
+    the relative standard error ``1.04 / sqrt(2**lg_k)`` is at most ``rsd``); the sketches
+    merge across tasks, so the estimate does not depend on row order or partitioning.
     """
-    return df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
+    lg_k = max(4, min(21, math.ceil(math.log2((1.04 / rsd) ** 2))))
+    return df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("long").alias(c) for c in columns]
+    )
 
 
 def value_ranges(df: DataFrame, measures: dict[str, Column]) -> DataFrame:

@@ -17,8 +17,8 @@ from blotter.plans.cleansing import MEDIAN_KEYS, median_key_columns, backfill_zi
 from blotter.schema import CATEGORICAL_COLUMNS
 from blotter.sources.tables import read_incidents
 
-# Relative standard deviation of the distinct-count sketches (2 %: 4096 registers per column,
-# small enough for the aggregation buffer of ten sketches to stay in generated code).
+# Relative standard error of the distinct-count sketches (2 %: 4096 registers per column and
+# task, a few kilobytes each).
 DISTINCT_RSD = 0.02
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
