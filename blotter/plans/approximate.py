@@ -20,8 +20,10 @@ from blotter.sources.tables import read_incidents
 # Relative standard error of the distinct-count sketches (2 %: 4096 registers per column and
 # task, a few kilobytes each).
 DISTINCT_RSD = 0.02
-# Quantile sketch accuracy: rank error at most 1 / accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# Quantile sketch accuracy: rank error at most 1 / accuracy of the group size, here 0.1 %,
+# a tenth of the 1 % rank error the imputation and duration summaries tolerate. Higher
+# accuracy only enlarges the per-group buffers, which multiply by the number of groups.
+QUANTILE_ACCURACY = 1_000
 # Heavy-hitter error as a fraction of all rows.
 HEAVY_HITTER_ERROR = 0.001
 
