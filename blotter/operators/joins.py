@@ -47,6 +47,9 @@ def lookup_join(
 ) -> DataFrame:
     """Left join ``facts`` to ``lookup`` (unique on ``keys``), keeping every fact row once.
 
+    The result has the fact columns in their order, then the lookup's value columns, on
+    either path.
+
     ``weight`` optionally names a lookup column holding the number of fact rows that will
     probe each key; it is used to find hot keys without another pass over the facts, and is
     not part of the result. Fact rows with a NULL key never match, as in SQL.
@@ -54,7 +57,8 @@ def lookup_join(
     lookup = materialize(lookup)
     values = [c for c in lookup.columns if c not in keys and c != weight]
     if lookup.count() <= policy.broadcast_max_rows:
-        return facts.join(F.broadcast(lookup.select(*keys, *values)), keys, "left")
+        joined = facts.join(F.broadcast(lookup.select(*keys, *values)), keys, "left")
+        return joined.select(*facts.columns, *values)
     return _salted_join(facts, lookup, keys, values, weight, policy)
 
 
