@@ -154,10 +154,23 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, max_disclosure: float =
     Documents are counted over the whole corpus. Pairs seen in fewer than ``min_contexts``
     different contexts are left alone, since copies of one sentence prove nothing.
     """
+    with_entity = nearby.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
+    beside_any = nearby.groupBy("term").agg(F.count_distinct("doc_id").alias("beside_any"))
+    known = F.log2(F.lit(docs.count()) / F.col("with_entity"))
+
+    def disclosure(with_term: str) -> Column:
+        told = known + F.log2(F.least(F.lit(1.0), F.col("both") / F.col(with_term)))
+        return F.when(known > 0, told / known)
+
+    # A term is in at least as many documents as have it beside some entity. If that many already
+    # dilute it, as with all common words, the rest of the corpus need not be counted for it.
     joint = store_table(
         nearby.groupBy("entity", "term")
         .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-        .where(F.col("contexts") >= min_contexts),
+        .where(F.col("contexts") >= min_contexts)
+        .join(with_entity, "entity")
+        .join(beside_any, "term")
+        .where(disclosure("beside_any") >= max_disclosure),
         "entity-terms",
     )
     terms = store_table(joint.select(F.xxhash64("term").alias("__term")).distinct(), "candidate-terms")
@@ -174,13 +187,9 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, max_disclosure: float =
         .groupBy("__term")
         .agg(F.count("*").alias("with_term"))
     )
-    with_entity = nearby.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    known = F.log2(F.lit(docs.count()) / F.col("with_entity"))
-    told = known + F.log2(F.least(F.lit(1.0), F.col("both") / F.col("with_term")))
     return (
-        joint.join(with_entity, "entity")
-        .join(with_term, F.xxhash64("term") == F.col("__term"))
-        .select("entity", "term", F.when(known > 0, told / known).alias("disclosure"))
+        joint.join(with_term, F.xxhash64("term") == F.col("__term"))
+        .select("entity", "term", disclosure("with_term").alias("disclosure"))
         .where(F.col("disclosure") >= max_disclosure)
     )
 
