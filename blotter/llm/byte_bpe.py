@@ -10,6 +10,7 @@ linear in the pre-token's length, so one of a million characters is encoded like
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -24,18 +25,20 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Ranks in one block of the lower bitmap level.
-BLOCK = 256
+#: The lower bitmap level has blocks of 256 ranks.
+BLOCK_BITS, BLOCK_MASK = 8, 255
 
 
 class Vocabulary:
     """Merge ranks with an encoder that remembers up to ``remembered`` pre-tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 600_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.blocks = (max(self.tokens, default=0) >> BLOCK_BITS) + 1
         self.remembered = remembered
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
 
     @classmethod
@@ -51,12 +54,16 @@ class Vocabulary:
         for piece in self._split(text):
             ids = known.get(piece)
             if ids is None:
-                raw = piece.encode()
-                rank = self.ranks.get(raw)
-                ids = np.array(self.merge(raw) if rank is None else [rank], "<u4").tobytes()
-                if len(known) >= self.remembered:
-                    known.clear()
+                ids = self._older.get(piece)
+                if ids is None:
+                    raw = piece.encode()
+                    rank = self.ranks.get(raw)
+                    ids = array("I", self.merge(raw) if rank is None else (rank,)).tobytes()
                 if len(piece) < 64:
+                    if len(known) >= self.remembered // 2:
+                        # Pieces in use come back from the older half; the rest is forgotten.
+                        self._older, self._known = known, {}
+                        known = self._known
                     known[piece] = ids
             out.append(ids)
         return b"".join(out)
@@ -66,54 +73,65 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge the bytes of one pre-token, lowest rank first and leftmost first within a rank."""
-        ranks, n = self.ranks, len(piece)
+        rank_of, n = self.ranks.get, len(piece)
         after = list(range(1, n + 2))  # where the token after the one at i starts
         before = list(range(-1, n))
-        waiting = [-1] * n  # rank for which the pair at i waits
-        buckets: dict[int, list[int]] = {}
-        blocks: dict[int, int] = {}
+        waiting: list[int | None] = [rank_of(piece[i : i + 2]) for i in range(n)]  # rank of the pair at i
+        waiting[-1] = None
+        buckets: dict[int, int | list[int]] = {}  # one position, or a heap of several
+        blocks = [0] * self.blocks
+        get_bucket = buckets.get
         full = 0  # blocks with a bit set
-
-        def push(at: int) -> None:
-            nonlocal full
-            second = after[at]
-            rank = ranks.get(piece[at : after[second]], -1) if second < n else -1
-            waiting[at] = rank
-            if rank >= 0:
-                bucket = buckets.get(rank)
-                if not bucket:
-                    buckets[rank] = [at]
-                    block = rank // BLOCK
-                    blocks[block] = blocks.get(block, 0) | 1 << rank % BLOCK
+        fresh = range(n - 1)  # pairs that are new to the queue
+        while True:
+            for at in fresh:
+                rank = waiting[at]
+                if rank is None:
+                    continue
+                held = get_bucket(rank)
+                if held is None:
+                    buckets[rank] = at
+                    block = rank >> BLOCK_BITS
+                    blocks[block] |= 1 << (rank & BLOCK_MASK)
                     full |= 1 << block
+                elif type(held) is int:
+                    buckets[rank] = [held, at] if held < at else [at, held]
                 else:
-                    heappush(bucket, at)
-
-        for at in range(n - 1):
-            push(at)
-        while full:
-            block = (full & -full).bit_length() - 1
-            bits = blocks[block]
-            rank = block * BLOCK + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            at = heappop(bucket)
-            if not bucket:
-                blocks[block] = bits & bits - 1
-                if not blocks[block]:
-                    full &= full - 1
-            if waiting[at] != rank:
-                continue
+                    heappush(held, at)
+            at = -1
+            while full:
+                block = (full & -full).bit_length() - 1
+                bits = blocks[block]
+                rank = (block << BLOCK_BITS) + (bits & -bits).bit_length() - 1
+                held = buckets[rank]
+                at = held if type(held) is int else heappop(held)
+                if held is at or not held:
+                    del buckets[rank]
+                    blocks[block] = bits = bits & bits - 1
+                    if not bits:
+                        full &= full - 1
+                if waiting[at] == rank:
+                    break
+                at = -1
+            if at < 0:
+                break
             second = after[at]
-            waiting[second] = -1
-            after[at] = after[second]
-            if after[at] < n:
-                before[after[at]] = at
-            push(at)
-            if before[at] >= 0:
-                push(before[at])
+            waiting[second] = None
+            after[at] = end = after[second]
+            if end < n:
+                before[end] = at
+                waiting[at] = rank_of(piece[at : after[end]])
+            else:
+                waiting[at] = None
+            left = before[at]
+            if left < 0:
+                fresh = (at,)
+            else:
+                waiting[left] = rank_of(piece[left:end])
+                fresh = (left, at)
         out, at = [], 0
         while at < n:
-            out.append(ranks[piece[at : after[at]]])
+            out.append(self.ranks[piece[at : after[at]]])
             at = after[at]
         return out
 
