@@ -70,7 +70,7 @@ def learn_decision_list(
 ) -> DecisionList:
     """Learn which rows to reject from ``keep`` (1 or True: keep, 0 or False: reject).
 
-    Thresholds are ``cuts`` quantiles of each feature. A third of the rows, chosen by the hash of
+    Thresholds lie between ``cuts`` quantiles of each feature in either class. A third of the rows, chosen by the hash of
     ``split_by``, prunes. Covering ends when the next rule rejects fewer than ``min_precision``
     rightly on the pruning part, or after ``max_rules``. Rows without a label are left out; with
     no row to reject the list is empty and keeps everything.
@@ -83,7 +83,9 @@ def learn_decision_list(
     marks = [(i + 0.5) / cuts for i in range(cuts)]
     # Quantiles of both classes, so that a rare class has thresholds of its own.
     found = rows.groupBy("__keep").agg(*(F.percentile_approx(f, marks, 10_000).alias(f) for f in features)).collect()
-    bounds = {f: sorted({b for row in found for b in row[f] or [] if b is not None}) for f in features}
+    seen = {f: sorted({b for row in found for b in row[f] or [] if b is not None}) for f in features}
+    # A threshold lies halfway between two values, so that it favours neither side.
+    bounds = {f: [(a + b) / 2 for a, b in zip(values, values[1:], strict=False)] for f, values in seen.items()}
     # From here on a feature is the number of bounds below its value.
     bounds = {f: bs for f, bs in bounds.items() if bs}
     rows = store_table(
@@ -110,7 +112,11 @@ def learn_decision_list(
                     over = [[w - p for w, p in zip(*x, strict=True)] for x in zip(below[-1], part, strict=True)]
                     for above, ((bad, good), prune) in ((False, part), (True, over)):
                         options.append((_gain(good, bad, before), feature, above, at, bad, good, prune))
-            gain, feature, above, at, bad, good, prune = max(options, key=lambda x: x[:4])
+            # Among equals, the threshold that rejects the fewest good rows of the other part wins,
+            # then the one that rejects least beyond the rows seen.
+            gain, feature, above, at, bad, good, prune = max(
+                options, key=lambda x: (x[0], -x[6][1], x[3] if x[2] else -x[3], x[1])
+            )
             if gain <= 1e-9:
                 break
             rule.append(Threshold(feature, above, bounds[feature][at]))
