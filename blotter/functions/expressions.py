@@ -55,12 +55,8 @@ def rounded_ratio(total: str | Column, count: str | Column, scale: int) -> Colum
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact integer division of a non-negative whole number by a positive one.
-
-    ``a - a mod b`` is a multiple of ``b``, so the division below is exact in doubles as
-    long as the quotient stays under 2**53.
-    """
-    return F.try_divide(a - F.pmod(a, b), b).cast("long")
+    """Exact integer division of a non-negative whole number by a positive one; NULL for zero."""
+    return F.call_function("div", a, F.nullif(b, F.lit(0)))
 
 
 def round_half_away(value: str | Column, scale: int) -> Column:

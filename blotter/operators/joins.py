@@ -23,13 +23,10 @@ class JoinPolicy:
 
     ``broadcast_max_rows``: largest lookup (in rows) that is broadcast to every task.
     ``rows_per_task``: fact rows one key may send to a single task before it is salted.
-    ``max_hot_keys``: largest number of salted keys; the hot-key list is itself broadcast,
-    and by construction it has at most (fact rows / rows_per_task) entries.
     """
 
     broadcast_max_rows: int = 2_000_000
     rows_per_task: int = 2_000_000
-    max_hot_keys: int = 100_000
 
 
 DEFAULT_POLICY = JoinPolicy()
@@ -80,10 +77,6 @@ def _salted_join(
             *keys, F.ceil(F.col("_weight") / policy.rows_per_task).cast("int").alias(_SALTS)
         )
     )
-    if hot.count() > policy.max_hot_keys:
-        raise RuntimeError(
-            f"More than {policy.max_hot_keys} hot join keys; raise rows_per_task or max_hot_keys"
-        )
     fact_cols = facts.columns
     # NULL keys never match; keeping them out of the shuffle stops them landing in one task.
     missing = facts.where(~_all_present(keys)).select(
@@ -91,13 +84,13 @@ def _salted_join(
     )
     probe = (
         facts.where(_all_present(keys))
-        .join(F.broadcast(hot), keys, "left")
+        .join(hot, keys, "left")
         .withColumn(_SALT, F.pmod(F.xxhash64(*fact_cols), F.coalesce(F.col(_SALTS), F.lit(1))).cast("int"))
         .drop(_SALTS)
     )
     build = (
         lookup.select(*keys, *values)
-        .join(F.broadcast(hot), keys, "left")
+        .join(hot, keys, "left")
         .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
         .drop(_SALTS)
     )

@@ -66,10 +66,15 @@ def approx_distinct_counts(df: DataFrame, columns: list[str], rsd: float = 0.01)
     """
     lg_k = max(4, min(21, math.ceil(math.log2((1.04 / rsd) ** 2))))
     return df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("long").alias(c) for c in columns]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(c), lg_k)).cast("long").alias(c) for c in columns]
     )
 
 
+def _hashed(column: str) -> Column:
+    """A hash of each value: the sketch skips empty texts, but not their hash."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
 def value_ranges(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """Minimum and maximum of each named expression (``min_<name>``, ``max_<name>``)."""
     aggs = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.expressions import date_from_day_number, day_number
 from blotter.operators import profile, sketches, spread
 from blotter.plans.analysis import TOP_K, cleared_durations, major_class_rows
-from blotter.plans.cleansing import MEDIAN_KEYS, median_key_columns, backfill_zips, clean_incidents
+from blotter.plans.cleansing import MEDIAN_KEYS, median_key_columns, clean_incidents
 from blotter.schema import CATEGORICAL_COLUMNS
 from blotter.sources.tables import read_incidents
 
@@ -67,7 +67,7 @@ def clearance_medians_estimate(backfilled: DataFrame) -> DataFrame:
 
 
 def approx_group_median_clearance_date(spark: SparkSession, folder: str) -> DataFrame:
-    medians = clearance_medians_estimate(backfill_zips(read_incidents(spark, folder)))
+    medians = clearance_medians_estimate(read_incidents(spark, folder))
     return medians.select(
         F.col("report_year").cast("int"),
         F.col("report_month").cast("int"),

@@ -101,17 +101,11 @@ _PUBLISHED: dict[tuple, DataFrame] = {}
 def table_version(spark: SparkSession, path: str) -> tuple:
     """Identify the stored version of a file-based table: its files, sizes and change times.
 
-    One recursive listing of the table's folder (paged by the file system, with sizes and
-    times included) is read on the driver; the rows are never read.
+    Executors reduce the listing to a count and a sum of hashes. No file is opened.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
-    entries = []
-    while files.hasNext():
-        status = files.next()
-        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(entries))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("path"), F.sum(file)).first())
 
 
 def clean_incidents(spark: SparkSession, folder: str, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -156,7 +150,8 @@ def store_zip_backfill(spark: SparkSession, folder: str, target: str) -> DataFra
 
 def group_median_clearance_date(spark: SparkSession, folder: str) -> DataFrame:
     """Median clearance date per report year, report month and offense code."""
-    medians = clearance_medians(backfill_zips(read_incidents(spark, folder)))
+    # The zip backfill changes nothing that medians are made of.
+    medians = clearance_medians(read_incidents(spark, folder))
     return medians.select(
         F.col("report_year").cast("int"),
         F.col("report_month").cast("int"),
@@ -167,7 +162,7 @@ def group_median_clearance_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleansed_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The cleansed working dataset, ordered by report date."""
-    return clean_incidents(spark, folder).orderBy("report_date")
+    return clean_incidents(spark, folder).orderBy("report_date", "report_date_time", "incident_number")
 
 
 # Reference SQL (DuckDB) over the raw table ``incident_reports``. ``CLEAN_CTES`` defines

@@ -13,7 +13,7 @@ from blotter.plans import analysis as A
 from blotter.plans.cleansing import backfill_zips, cleanse
 from edge_rows import edge_frame
 
-SALTED = JoinPolicy(broadcast_max_rows=0, rows_per_task=1, max_hot_keys=100)
+SALTED = JoinPolicy(broadcast_max_rows=0, rows_per_task=1)
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from oracle import normalized, spark_rows
 
 POLICIES = {
     "broadcast": JoinPolicy(),
-    "salted": JoinPolicy(broadcast_max_rows=0, rows_per_task=50, max_hot_keys=100),
+    "salted": JoinPolicy(broadcast_max_rows=0, rows_per_task=50),
 }
 
 
@@ -41,9 +41,3 @@ def test_lookup_join_matches_left_join(spark, facts, lookup, path, weighted):
     assert got.columns == ["id", "k", "payload", "value"]
     cols = ["id", "k", "payload", "value"]
     assert normalized(spark_rows(got.select(*cols))) == normalized(spark_rows(expected.select(*cols)))
-
-
-def test_too_many_hot_keys_is_refused(spark, facts, lookup):
-    policy = JoinPolicy(broadcast_max_rows=0, rows_per_task=1, max_hot_keys=3)
-    with pytest.raises(RuntimeError, match="hot join keys"):
-        lookup_join(facts, lookup, ["k"], policy=policy).count()

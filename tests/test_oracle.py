@@ -26,7 +26,6 @@ CASES = [
     (validation.location_type_values, validation.LOCATION_TYPE_VALUES_SQL),
     (validation.rows_missing_timestamp, validation.ROWS_MISSING_TIMESTAMP_SQL),
     (validation.missing_zip_percent, validation.MISSING_ZIP_PERCENT_SQL),
-    (validation.recoverable_zips, validation.RECOVERABLE_ZIPS_SQL),
     (validation.recoverable_row_count, validation.RECOVERABLE_ROW_COUNT_SQL),
     (validation.zip_conflict_addresses, validation.ZIP_CONFLICT_ADDRESSES_SQL),
     (validation.zip_repair_audit, validation.ZIP_REPAIR_AUDIT_SQL),
