@@ -1,17 +1,18 @@
 """Byte-level BPE encoding and decoding with a bitmap queue of merge ranks.
 
-A pre-token starts as single bytes in a linked list. Every adjacent pair that the vocabulary can
+Pre-tokens start as single bytes in a linked list. Every adjacent pair that the vocabulary can
 merge waits in the bucket of its rank. Two levels of bitmaps say which buckets hold positions, so
 the next rank is the first set bit of the first non-empty block. A merge changes its neighbours'
 pairs; their old entries stay in the queue and are skipped when they come up. The work is close to
-linear in the pre-token's length, so one of a million characters is encoded like any other.
+linear in the number of bytes, so a pre-token of a million characters is encoded like any other, and
+the new pre-tokens of many texts go through one queue together.
 """
 
 from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -27,10 +28,12 @@ SPLIT_PATTERN = (
 )
 #: The lower bitmap level has blocks of 256 ranks.
 BLOCK_BITS, BLOCK_MASK = 8, 255
+#: Texts are encoded together until they have so many characters.
+GROUP_CHARACTERS = 1_000_000
 
 
 class Vocabulary:
-    """Merge ranks with an encoder that remembers up to ``remembered`` pre-tokens."""
+    """Merge ranks with an encoder that remembers about ``remembered`` pre-tokens."""
 
     def __init__(self, ranks: dict[bytes, int], remembered: int = 600_000):
         self.ranks = ranks
@@ -40,6 +43,12 @@ class Vocabulary:
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._byte_ids = np.array([ranks.get(bytes([value]), 0) for value in range(256)])
+        # The rank of each two bytes, or -1.
+        self._byte_pairs = np.full(1 << 16, -1, np.int32)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self._byte_pairs[token[0] << 8 | token[1]] = rank
 
     @classmethod
     def parse(cls, rank_file: bytes) -> Vocabulary:
@@ -47,93 +56,132 @@ class Vocabulary:
         pairs = (line.split() for line in rank_file.splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def encode(self, text: str) -> bytes:
-        """The token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        known = self._known
-        out = []
-        for piece in self._split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._older.get(piece)
-                if ids is None:
-                    raw = piece.encode()
-                    rank = self.ranks.get(raw)
-                    ids = array("I", self.merge(raw) if rank is None else (rank,)).tobytes()
-                if len(piece) < 64:
-                    if len(known) >= self.remembered // 2:
-                        # Pieces in use come back from the older half; the rest is forgotten.
-                        self._older, self._known = known, {}
-                        known = self._known
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The token ids of each text as little-endian unsigned 32-bit integers.
+
+        Texts are taken in groups of about ``GROUP_CHARACTERS``, whose new pre-tokens share a queue.
+        """
+        group, characters = [], 0
+        for text in texts:
+            group.append(self._split(text))
+            characters += len(text)
+            if characters >= GROUP_CHARACTERS:
+                yield from self._encode_group(group)
+                group, characters = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
+        if len(self._known) >= self.remembered // 2:
+            # Pieces in use come back from the older half; the rest is forgotten.
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        fresh = set().union(*group) - known.keys()
+        for piece in fresh & older.keys():
+            known[piece] = older[piece]
+        merged = []
+        for piece in fresh - older.keys():
+            rank = self.ranks.get(piece.encode())
+            if rank is None:
+                merged.append(piece)
+            else:
+                known[piece] = rank.to_bytes(4, "little")
+        known.update(zip(merged, self.merge([piece.encode() for piece in merged])))
+        encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in group]
+        for piece in merged:
+            if len(piece) >= 64:
+                del known[piece]
+        return encoded
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge the bytes of one pre-token, lowest rank first and leftmost first within a rank."""
-        rank_of, n = self.ranks.get, len(piece)
+    def merge(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """Merge the bytes of each pre-token, lowest rank first and leftmost first within a rank.
+
+        All pieces lie in one linked list with no pair across their borders, so each is merged as if
+        it were alone. Yields the ids of each piece, in order.
+        """
+        data, n = b"".join(pieces), sum(map(len, pieces))
+        if not n:
+            return
+        starts = np.cumsum([0, *map(len, pieces)])
         after = list(range(1, n + 2))  # where the token after the one at i starts
-        before = list(range(-1, n))
-        waiting: list[int | None] = [rank_of(piece[i : i + 2]) for i in range(n)]  # rank of the pair at i
-        waiting[-1] = None
-        buckets: dict[int, int | list[int]] = {}  # one position, or a heap of several
+        links = np.arange(-1, n)
+        links[starts] = -1
+        before = links.tolist()  # where the token before it starts; -1 at the start of a piece
+        values = np.frombuffer(data, np.uint8).astype(np.int32)
+        pairs = np.full(n, -1, np.int32)
+        pairs[:-1] = self._byte_pairs[values[:-1] << 8 | values[1:]]
+        pairs[starts[1:] - 1] = -1
+        waiting = pairs.tolist()  # rank of the pair at i, or -1
+        ids = self._byte_ids[values].tolist()
+
+        order = np.argsort(pairs, kind="stable")[np.count_nonzero(pairs < 0) :]
+        found, firsts = np.unique(pairs[order], return_index=True)
+        buckets = {  # ascending positions are a heap already
+            rank: positions.tolist() for rank, positions in zip(found.tolist(), np.split(order, firsts[1:]))
+        }
         blocks = [0] * self.blocks
-        get_bucket = buckets.get
         full = 0  # blocks with a bit set
-        fresh = range(n - 1)  # pairs that are new to the queue
-        while True:
-            for at in fresh:
-                rank = waiting[at]
-                if rank is None:
-                    continue
-                held = get_bucket(rank)
-                if held is None:
-                    buckets[rank] = at
-                    block = rank >> BLOCK_BITS
-                    blocks[block] |= 1 << (rank & BLOCK_MASK)
-                    full |= 1 << block
-                elif type(held) is int:
-                    buckets[rank] = [held, at] if held < at else [at, held]
-                else:
-                    heappush(held, at)
-            at = -1
-            while full:
-                block = (full & -full).bit_length() - 1
-                bits = blocks[block]
-                rank = (block << BLOCK_BITS) + (bits & -bits).bit_length() - 1
-                held = buckets[rank]
-                at = held if type(held) is int else heappop(held)
-                if held is at or not held:
-                    del buckets[rank]
-                    blocks[block] = bits = bits & bits - 1
-                    if not bits:
-                        full &= full - 1
-                if waiting[at] == rank:
-                    break
-                at = -1
-            if at < 0:
-                break
-            second = after[at]
-            waiting[second] = None
-            after[at] = end = after[second]
-            if end < n:
-                before[end] = at
-                waiting[at] = rank_of(piece[at : after[end]])
+        for rank in buckets:
+            blocks[rank >> BLOCK_BITS] |= 1 << (rank & BLOCK_MASK)
+            full |= 1 << (rank >> BLOCK_BITS)
+
+        def add(rank: int, at: int) -> None:
+            nonlocal full
+            if rank in buckets:
+                heappush(buckets[rank], at)
             else:
-                waiting[at] = None
-            left = before[at]
-            if left < 0:
-                fresh = (at,)
-            else:
-                waiting[left] = rank_of(piece[left:end])
-                fresh = (left, at)
-        out, at = [], 0
-        while at < n:
-            out.append(self.ranks[piece[at : after[at]]])
-            at = after[at]
-        return out
+                buckets[rank] = [at]
+                blocks[rank >> BLOCK_BITS] |= 1 << (rank & BLOCK_MASK)
+                full |= 1 << (rank >> BLOCK_BITS)
+
+        rank_of = self.ranks.get
+        while full:
+            block = (full & -full).bit_length() - 1
+            bits = blocks[block]
+            rank = lowest = (block << BLOCK_BITS) + (bits & -bits).bit_length() - 1
+            held = buckets[rank]
+            while held and lowest >= rank:
+                at = heappop(held)
+                if waiting[at] != rank:
+                    continue
+                second = after[at]
+                waiting[second] = waiting[at] = -1
+                ids[at] = rank
+                after[at] = end = after[second]
+                left = before[at]
+                if before[end] >= 0:
+                    before[end] = at
+                    new = rank_of(data[at : after[end]])
+                    if new is not None:
+                        waiting[at] = new
+                        add(new, at)
+                        if new < lowest:
+                            lowest = new
+                if left >= 0:
+                    new = rank_of(data[left:end])
+                    if new is None:
+                        waiting[left] = -1
+                    else:
+                        waiting[left] = new
+                        add(new, left)
+                        if new < lowest:
+                            lowest = new
+            if not held:
+                del buckets[rank]
+                blocks[block] ^= 1 << (rank & BLOCK_MASK)
+                if not blocks[block]:
+                    full ^= 1 << block
+
+        # Tokens start where a walk along ``after`` stops.
+        at = 0
+        for end in starts[1:].tolist():
+            out = []
+            while at < end:
+                out.append(ids[at])
+                at = after[at]
+            yield array("I", out).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -142,12 +190,14 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary.parse(rank_file)
 
 
-def _mapped(frame: DataFrame, source: str, target: str, change) -> DataFrame:
+def _mapped(
+    frame: DataFrame, source: str, target: str, change: Callable[[Iterable], Iterable[bytes]]
+) -> DataFrame:
     """``frame`` with binary column ``target`` computed from ``source``, batch by batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array([change(x.as_py()) for x in batch.column(source)], pa.binary())
+            made = pa.array(list(change(x.as_py() for x in batch.column(source))), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
 
     frame = frame.drop(target)
@@ -161,9 +211,13 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     NULL and empty texts have no tokens. Other columns pass through; an earlier ``token_ids``
     column is replaced.
     """
-    return _mapped(docs, "text", "token_ids", lambda text: _vocabulary(rank_file).encode(text or ""))
+    return _mapped(
+        docs, "text", "token_ids", lambda texts: _vocabulary(rank_file).encode_all(text or "" for text in texts)
+    )
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes that ``token_ids`` stand for. NULL decodes to no bytes."""
-    return _mapped(encoded, "token_ids", "decoded", lambda ids: _vocabulary(rank_file).decode(ids or b""))
+    return _mapped(
+        encoded, "token_ids", "decoded", lambda column: map(_vocabulary(rank_file).decode, (ids or b"" for ids in column))
+    )

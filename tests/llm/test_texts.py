@@ -28,10 +28,11 @@ def test_bpe_matches_the_reference_encoder():
     pick = random.Random(1)
     for _ in range(3000):
         text = "".join(pick.choice("aaabcdeé \n\tstRE01!#😀ß<|>\x1c\x85") for _ in range(pick.randint(0, 40)))
-        ids = own.encode(text)
+        (ids,) = own.encode_all([text])
         assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary(text)
         assert own.decode(ids) == text.encode()
-    assert len(own.encode("ab" * 50_000)) > 0
+    (long,) = own.encode_all(["ab" * 50_000])
+    assert own.decode(long) == b"ab" * 50_000
 
 
 def test_bpe_of_odd_rows(odd_docs, no_docs):
