@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
 #: The lower bitmap level has blocks of 256 ranks.
 BLOCK_BITS, BLOCK_MASK = 8, 255
 #: Texts are encoded together until they have so many characters.
-GROUP_CHARACTERS = 1_000_000
+GROUP_CHARACTERS = 400_000
 
 
 class Vocabulary:
