@@ -68,7 +68,7 @@ def fill_from_peers(
     join; all others pass straight through.
     """
     columns = df.columns
-    donors = peer_donors(df, key, value).where(F.col("donor").isNotNull())
+    donors = peer_donors(df, key, value).where(F.col("donor").isNotNull() & (F.col("missing_rows") > 0))
     needs = df.where(F.col(value).isNull() & F.col(key).isNotNull())
     filled = lookup_join(needs, donors, [key], weight="missing_rows", policy=policy)
     filled = filled.withColumn(value, F.col("donor").cast(df.schema[value].dataType)).select(*columns)

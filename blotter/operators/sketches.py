@@ -28,6 +28,10 @@ def heavy_hitters(df: DataFrame, column: str, k: int, error: float, name: str) -
     The sketch is asked for twice as many candidates as needed. The final order (estimate,
     then the value, NULL last) therefore picks ties among more than the ``k`` leaders, so
     the choice does not rest on the sketch's internal order.
+
+    The sketch names only values that surely lead. Where counts are flat over many values these
+    can be fewer than ``k``; then the values are counted exactly. At most ``2 * k`` rows are
+    gathered to see which case holds.
     """
     tracked = math.ceil(4.0 / error)
     if tracked > MAX_TRACKED:
@@ -37,4 +41,8 @@ def heavy_hitters(df: DataFrame, column: str, k: int, error: float, name: str) -
     items = top.select(F.explode("_top").alias("_t")).select(
         F.col("_t.item").alias(column), F.col("_t.count").cast("long").alias(name)
     )
-    return items.orderBy(F.col(name).desc(), F.col(column).isNull(), F.col(column).asc()).limit(k)
+    order = [F.col(name).desc(), F.col(column).isNull(), F.col(column).asc()]
+    found = items.collect()
+    if len(found) >= k:
+        return df.sparkSession.createDataFrame(found, items.schema).orderBy(*order).limit(k)
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias(name)).orderBy(*order).limit(k)

@@ -23,8 +23,8 @@ from blotter.functions.expressions import clearance_reason
 from blotter.operators.fill import fill_from_peers, group_median_date, impute_from_groups
 from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
 from blotter.schema import CLEAN_COLUMNS, INCIDENTS_TABLE, NO_CATEGORY, RAW_COLUMNS, UNKNOWN_LOCATION
-from blotter.session import store_table
-from blotter.sources.tables import read_incidents, table_path
+from blotter.session import store_table, table_folder
+from blotter.sources.tables import read_incidents, replace_table, table_path
 
 CLEAN_VIEW = "incidents_clean"
 
@@ -47,12 +47,18 @@ def clearance_medians(backfilled: DataFrame) -> DataFrame:
     )
 
 
-def cleanse(backfilled: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The 16-column working dataset from backfilled raw rows (row order left open)."""
+def cleanse(
+    backfilled: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, dated: DataFrame | None = None
+) -> DataFrame:
+    """The 16-column working dataset from backfilled raw rows (row order left open).
+
+    ``dated`` holds the rows that medians come from. The raw table serves as well as the backfilled
+    one, since medians use no zip, and saves their scan the backfill.
+    """
     kept = backfilled.where(F.col("occurred_date_time").isNotNull())
     imputed = impute_from_groups(
         kept,
-        clearance_medians(backfilled),
+        clearance_medians(backfilled if dated is None else dated),
         median_key_columns(),
         MEDIAN_KEYS,
         "clearance_date",
@@ -87,8 +93,7 @@ def publish_clean(clean: DataFrame, path: str | None = None) -> DataFrame:
     view reads that table, so later analyses never recompute the repair steps.
     """
     if path is not None:
-        clean.write.mode("overwrite").parquet(path)
-        clean = clean.sparkSession.read.schema(clean.schema).parquet(path)
+        clean = replace_table(clean, path)
     clean.createOrReplaceTempView(CLEAN_VIEW)
     return clean.sparkSession.table(CLEAN_VIEW)
 
@@ -121,7 +126,7 @@ def clean_incidents(spark: SparkSession, folder: str, policy: JoinPolicy = DEFAU
     key = (spark.sparkContext.applicationId, version, policy)
     published = _PUBLISHED.get(key)
     if published is None:
-        published = store_table(cleanse(backfill_zips(raw, policy), policy), "incidents_clean")
+        published = store_table(cleanse(backfill_zips(raw, policy), policy, raw), "incidents_clean")
         _PUBLISHED[key] = published
     return publish_clean(published)
 
@@ -137,15 +142,12 @@ def forget_published() -> None:
 
 
 def zip_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw row, with missing zips filled from the address's most frequent zip."""
-    return backfill_zips(read_incidents(spark, folder))
+    """Every raw row, with missing zips filled from the address's most frequent zip.
 
-
-def store_zip_backfill(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Write the backfilled rows as a new version of the raw table at ``target``."""
-    backfilled = zip_backfill(spark, folder)
-    backfilled.write.mode("overwrite").parquet(target)
-    return spark.read.schema(backfilled.schema).parquet(target)
+    The rows are stored as the repaired table's new version and read back.
+    """
+    repaired = backfill_zips(read_incidents(spark, folder))
+    return replace_table(repaired, table_folder(spark, folder, "repaired_incidents"))
 
 
 def group_median_clearance_date(spark: SparkSession, folder: str) -> DataFrame:

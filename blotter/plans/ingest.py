@@ -2,9 +2,8 @@
 
 ``load_export`` parses every export file and replaces the raw incident table with the
 result. ``export_to_clean`` then runs the repair steps over that table alone: it stores the
-backfilled raw table and the cleansed working dataset next to it. Every store is a full
-overwrite of its own folder, so a rerun after a stop rebuilds the same tables; nothing is
-ever appended.
+backfilled raw table and the cleansed working dataset next to it. Every store makes a new whole
+version current, so a rerun after a stop rebuilds the same tables; rows are never appended.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
 from blotter.operators.sample import seeded_sample
 from blotter.plans.cleansing import backfill_zips, cleanse, publish_clean
 from blotter.schema import RAW_FIELDS
-from blotter.session import work_folder
+from blotter.session import table_folder
 from blotter.sources.export_csv import parse_export
 from blotter.sources.tables import read_export_files, read_incidents, replace_table
 
@@ -62,18 +61,17 @@ def inspection_sample(df: DataFrame) -> DataFrame:
     return seeded_sample(df, SAMPLE_ROWS, SAMPLE_SEED, SAMPLE_KEYS)
 
 
-# Named jobs over a data folder. Tables they store go to a fresh folder under the session's
-# checkpoint folder.
+# Named jobs over a data folder. Each replaces its own tables under the shared folder.
 
 
 def load_crime_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export files of ``folder`` loaded as the typed 27-column raw table."""
-    return load_export(read_export_files(spark, folder), work_folder(spark, "raw_incidents"))
+    return load_export(read_export_files(spark, folder), table_folder(spark, folder, "loaded_incidents"))
 
 
 def export_to_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The cleansed working dataset built from the export files of ``folder`` alone."""
-    return export_to_clean(read_export_files(spark, folder), work_folder(spark, "export_to_clean"))
+    return export_to_clean(read_export_files(spark, folder), table_folder(spark, folder, "export_to_clean"))
 
 
 def seeded_sample_rows(spark: SparkSession, folder: str) -> DataFrame:

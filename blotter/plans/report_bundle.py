@@ -26,7 +26,7 @@ def write_report_bundle(
     """
     spark = raw.sparkSession
     root = target.rstrip("/")
-    clean = publish_clean(cleanse(backfill_zips(raw, policy), policy), f"{root}/incidents_clean")
+    clean = publish_clean(cleanse(backfill_zips(raw, policy), policy, raw), f"{root}/incidents_clean")
     written = []
     for name in names or STUDY_ANALYSES:
         path = f"{root}/{name}"

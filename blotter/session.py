@@ -4,6 +4,7 @@ and materialising intermediate results so that later stages reuse them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -97,6 +98,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/blotter/{purpose}/{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, source: str, name: str) -> str:
+    """The lasting folder of table ``name`` derived from data folder ``source``: the same on every run."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    if not root:
+        raise RuntimeError("No shared folder for stored tables: set spark.checkpoint.dir")
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/blotter/tables/{key}/{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once so that several later stages can read it.
 

@@ -9,8 +9,8 @@ entirely in Spark expressions (no Python per row):
    inside their field,
 2. read the header record, normalise its names (lower case, spaces and hyphens to ``_``)
    and fail on two names that collide or on a missing column,
-3. parse each data record with Spark's CSV parser and pick fields by header position, so
-   column order may differ between files,
+3. split each data record into its fields, fail on a record with more fields than its header,
+   and pick fields by header position, so column order may differ between files,
 4. turn missing-value tokens into NULL and convert types, failing on any date or timestamp
    that does not parse.
 
@@ -37,19 +37,12 @@ from blotter.schema import (
 # linear and free of deep backtracking.
 RECORD_PATTERN = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
 
-# Widest header the parser reads: the 27 export columns and a few spare; a file with this
-# many fields or more fails rather than losing columns. Parsing cost grows with this width
-# for every record, so it is kept close to the export's own.
-MAX_FIELDS = 32
+# One field with the comma before it: quoted text (doubled quotes inside) or plain text.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 # 12-hour export timestamp: month/day/year hour:minute:second AM|PM, padding optional.
 TIMESTAMP_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 
-_FIELD_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-# A small input buffer: each record is parsed on its own, and the parser's default buffer
-# (about a million characters) would be allocated for every one of them.
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
-
 
 def normalize_header_name(name: Column) -> Column:
     """Lower-case a header and turn each space or hyphen into ``_`` (no trimming)."""
@@ -61,23 +54,15 @@ def normalize_names(names: list[str]) -> list[str]:
     return [n.lower().replace(" ", "_").replace("-", "_") for n in names]
 
 
-def rename_columns(df: DataFrame) -> DataFrame:
-    """Rename a DataFrame's columns by the header rule, failing when two names collide."""
-    new = normalize_names(df.columns)
-    clashes = sorted({n for n in new if new.count(n) > 1})
-    if clashes:
-        raise ValueError(f"Column names collide after normalisation: {clashes}")
-    return df.toDF(*new)
-
+def record_fields(record: Column) -> Column:
+    """The fields of one CSV record as written, quotes included; any number of them."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
-def _with_fields(df: DataFrame, record: str, out: str, keep: list[str]) -> DataFrame:
-    """Parse the CSV record in column ``record`` into an array column ``out``.
 
-    The record is parsed once into a struct in its own projection; the array is then built
-    from that struct's fields, so the parser never runs once per field.
-    """
-    parsed = df.select(*keep, F.from_csv(F.col(record), F.lit(_FIELD_SCHEMA), _CSV_OPTIONS).alias("_parsed"))
-    return parsed.select(*keep, F.array(*[F.col("_parsed")[f"f{i}"] for i in range(MAX_FIELDS)]).alias(out))
+def unquoted(field: Column) -> Column:
+    """A field's text: without its outer quotes, and with doubled quotes read as one."""
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def null_missing(text: Column) -> Column:
@@ -123,21 +108,6 @@ def checked(value: Column, text: Column, message: str) -> Column:
     return F.when(text.isNotNull() & value.isNull(), _fail(message, text)).otherwise(value)
 
 
-def parse_timestamp_text(text: Column, column: str) -> Column:
-    """Parse ``M/D/YYYY h:mm:ss AM`` into a zone-free timestamp, failing on malformed text."""
-    return checked(timestamp_from_parts(timestamp_parts(text)), text, f"Malformed timestamp in {column}: ")
-
-
-def parse_date_text(text: Column, column: str) -> Column:
-    """Parse ``M/D/YYYY`` into a date, failing on malformed text."""
-    return checked(date_from_text(text), text, f"Malformed date in {column}: ")
-
-
-def parse_number_text(text: Column, column: str, dtype: T.DataType) -> Column:
-    """Cast numeric text, failing on text that is not a number of that kind."""
-    return checked(text.try_cast(dtype), text, f"Malformed number in {column}: ")
-
-
 # Year-first 24-hour text form of a timestamp, whole seconds.
 CANONICAL_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -197,18 +167,18 @@ def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
     # the record pattern once and the header line is parsed once per file.
     per_file = files.select(F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0).alias("records"))
     per_file = per_file.select("records", F.element_at(F.col("records"), 1).alias("_header_line"))
-    per_file = _with_fields(per_file, "_header_line", "_header_fields", ["records"])
-    per_file = per_file.select("records", F.transform("_header_fields", normalize_header_name).alias("header"))
+    per_file = per_file.select("records", record_fields(F.col("_header_line")).alias("_header_fields"))
+    per_file = per_file.select(
+        "records", F.transform("_header_fields", lambda f: normalize_header_name(unquoted(f))).alias("header")
+    )
 
-    present = F.filter(F.col("header"), lambda h: h.isNotNull())
+    present = F.filter(F.col("header"), lambda h: h != "")
     clash = F.size(F.array_distinct(present)) != F.size(present)
-    too_wide = F.element_at(F.col("header"), MAX_FIELDS).isNotNull()
     positions = []
     for name, _ in RAW_FIELDS:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
         checked = (
             F.when(clash, _fail("Header names collide after normalisation: ", F.array_join(present, ",")))
-            .when(too_wide, _fail("Header wider than the parser reads: ", F.size(present)))
             .when(pos == 0, _fail(f"Header lacks column {name}: ", F.array_join(present, ",")))
             .otherwise(pos)
         )
@@ -216,15 +186,18 @@ def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
 
     # Header positions are computed per file in their own projection: expressions placed next
     # to a generator in one select would be evaluated again for every generated line.
-    per_file = per_file.select("records", *positions)
+    kept = ["_width", *(f"_pos_{n}" for n, _ in RAW_FIELDS)]
+    per_file = per_file.select("records", F.size("header").alias("_width"), *positions)
     lines = per_file.select(
-        *[F.col(f"_pos_{n}") for n, _ in RAW_FIELDS],
+        *kept,
         F.explode(F.slice(F.col("records"), 2, F.greatest(F.size("records") - 1, F.lit(0)))).alias("record"),
     )
-    fields = _with_fields(lines, "record", "fields", [f"_pos_{n}" for n, _ in RAW_FIELDS])
-    return fields.select(
-        *[null_missing(F.element_at(F.col("fields"), F.col(f"_pos_{n}"))).alias(n) for n, _ in RAW_FIELDS]
-    )
+    split = lines.select(*kept, "record", record_fields(F.col("record")).alias("_split"))
+    surplus = F.size("_split") > F.col("_width")
+    refused = _fail("Line has more fields than its header: ", F.col("record"))
+    fields = split.select(*kept, F.when(surplus, refused).otherwise(F.col("_split")).alias("fields"))
+    texts = fields.select(*[F.try_element_at(F.col("fields"), F.col(f"_pos_{n}")).alias(n) for n, _ in RAW_FIELDS])
+    return texts.select(*[null_missing(unquoted(F.col(n))).alias(n) for n, _ in RAW_FIELDS])
 
 
 def parse_export(files: DataFrame, content: str = "content") -> DataFrame:

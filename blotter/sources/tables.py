@@ -6,7 +6,10 @@ declared schemas so that every job sees the same column types whatever wrote the
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.schema import (
     EXPORT_SCHEMA,
@@ -45,13 +48,23 @@ def read_offense_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table stored at ``path`` with the rows of ``df`` and return it re-read.
+    """Make the rows of ``df`` the current version of the table at ``path`` and return it re-read.
 
-    The write is a full overwrite, never an append, so running it again after a failure
-    leaves the same table. ``df`` must not read from ``path`` itself.
+    The rows go to a folder of their own, which ``history`` names only once it is complete. A job
+    that stops half-way therefore leaves the earlier version current, running it again gives the
+    same table, and ``df`` may read the version that it replaces. Earlier versions stay stored.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}/versions/{version}")
+    entry = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), F.current_timestamp().alias("stored_at"))
+    entry.write.mode("append").parquet(f"{path}/history")
+    return spark.read.schema(df.schema).parquet(f"{path}/versions/{version}")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that :func:`replace_table` stored at ``path``."""
+    newest = spark.read.parquet(f"{path}/history").orderBy(F.desc("stored_at"), "version").first()
+    return spark.read.parquet(f"{path}/versions/{newest.version}")
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:

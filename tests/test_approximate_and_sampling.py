@@ -41,6 +41,12 @@ def test_heavy_hitters_bounds_on_skewed_values(spark):
     assert "hot" in got and None in got
 
 
+def test_heavy_hitters_of_flat_counts(spark):
+    flat = spark.range(40_000).selectExpr("concat('v', id % 20000) AS v")
+    found = heavy_hitters(flat, "v", 25, 0.001, "est").collect()
+    assert len({r.v for r in found}) == 25 and all(abs(r.est - 2) <= 40 for r in found)
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_approx_top_offenses_within_bound(spark, data_root, scale):
     folder = os.path.join(data_root, scale)

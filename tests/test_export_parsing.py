@@ -112,6 +112,19 @@ def test_colliding_headers_fail(spark):
         parse_export(files).collect()
 
 
+def test_wide_files_load_and_surplus_fields_fail(spark):
+    # Made-up spare columns beside the export's own.
+    header = HEADER + [f"Spare {i}" for i in range(13)]
+    wide = _file(header, [line + ['a "b", c'] * 13 for line in LINES])
+    surplus = _file(HEADER, LINES[:1]).rstrip("\r\n") + ",one more\r\n"
+    made = [(n, dt.datetime(2024, 3, 25), c) for n, c in (("wide.csv", wide), ("surplus.csv", surplus))]
+    assert normalized(spark_rows(parse_export(spark.createDataFrame(made[:1], EXPORT_SCHEMA)))) == normalized(
+        brute_force_parse([wide])
+    )
+    with pytest.raises(Exception, match="more fields than its header"):
+        parse_export(spark.createDataFrame(made[1:], EXPORT_SCHEMA)).collect()
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_stored_exports_match_brute_force(spark, data_root, scale):
     files = read_export_files(spark, os.path.join(data_root, scale))
