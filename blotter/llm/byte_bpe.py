@@ -29,13 +29,15 @@ SPLIT_PATTERN = (
 #: The lower bitmap level has blocks of 256 ranks.
 BLOCK_BITS, BLOCK_MASK = 8, 255
 #: Texts are encoded together until they have so many characters.
-GROUP_CHARACTERS = 400_000
+GROUP_CHARACTERS = 200_000
+#: Rows of an Arrow batch whose results are held at once.
+ROWS_AT_ONCE = 1000
 
 
 class Vocabulary:
     """Merge ranks with an encoder that remembers about ``remembered`` pre-tokens."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 200_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.blocks = (max(self.tokens, default=0) >> BLOCK_BITS) + 1
@@ -92,6 +94,10 @@ class Vocabulary:
                 del known[piece]
         return encoded
 
+    def forget(self) -> None:
+        """Free the memory of pre-tokens."""
+        self._known, self._older = {}, {}
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -191,14 +197,24 @@ def _vocabulary(rank_file: bytes) -> Vocabulary:
 
 
 def _mapped(
-    frame: DataFrame, source: str, target: str, change: Callable[[Iterable], Iterable[bytes]]
+    frame: DataFrame,
+    source: str,
+    target: str,
+    rank_file: bytes,
+    change: Callable[[Vocabulary, Iterable], Iterable[bytes]],
 ) -> DataFrame:
-    """``frame`` with binary column ``target`` computed from ``source``, batch by batch."""
+    """``frame`` with binary column ``target`` computed from ``source``, some rows at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = pa.array(list(change(x.as_py() for x in batch.column(source))), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
+        vocabulary = _vocabulary(rank_file)
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                made = pa.array(change(vocabulary, (x.as_py() for x in batch.column(source))), pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
+        # The worker lives on and may next serve another stage, which needs the room.
+        vocabulary.forget()
+        pa.default_memory_pool().release_unused()
 
     frame = frame.drop(target)
     return frame.mapInArrow(run, frame.select("*", F.lit(b"").alias(target)).schema)
@@ -212,12 +228,12 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     column is replaced.
     """
     return _mapped(
-        docs, "text", "token_ids", lambda texts: _vocabulary(rank_file).encode_all(text or "" for text in texts)
+        docs, "text", "token_ids", rank_file, lambda known, texts: known.encode_all(text or "" for text in texts)
     )
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """Add ``decoded``, the UTF-8 bytes that ``token_ids`` stand for. NULL decodes to no bytes."""
     return _mapped(
-        encoded, "token_ids", "decoded", lambda column: map(_vocabulary(rank_file).decode, (ids or b"" for ids in column))
+        encoded, "token_ids", "decoded", rank_file, lambda known, column: (known.decode(ids or b"") for ids in column)
     )
