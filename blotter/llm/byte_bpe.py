@@ -94,10 +94,6 @@ class Vocabulary:
                 del known[piece]
         return encoded
 
-    def forget(self) -> None:
-        """Free the memory of pre-tokens."""
-        self._known, self._older = {}, {}
-
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -213,7 +209,6 @@ def _mapped(
                 made = pa.array(change(vocabulary, (x.as_py() for x in batch.column(source))), pa.binary())
                 yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
         # The worker lives on and may next serve another stage, which needs the room.
-        vocabulary.forget()
         pa.default_memory_pool().release_unused()
 
     frame = frame.drop(target)
