@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import analysis as A
-from blotter.plans.cleansing import clean_incidents
+from blotter.plans import clearance, hotspots
+from blotter.plans.cleansing import clean_incidents, cleanse
 from blotter.schema import EXPORT_TABLE, INCIDENTS_TABLE
 from blotter.sources.tables import read_incidents, table_path
 from blotter.streaming import export_ingest, running_counts
@@ -137,6 +138,24 @@ def monthly_moving_average_by_category(spark: SparkSession, folder: str) -> Data
     return A.monthly_moving_average_by_category(_clean(spark, folder))
 
 
+def time_to_clear_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return clearance.time_to_clear_curve(_clean(spark, folder))
+
+
+def clearance_lag_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    # Durations need no zip, so the raw rows serve without the backfill.
+    rows = cleanse(read_incidents(spark, folder), extra=["apd_sector", "apd_district"])
+    return clearance.lag_by_sector(rows)
+
+
+def clearance_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return clearance.clearance_prediction(cleanse(read_incidents(spark, folder), extra=["highest_offense_code"]))
+
+
+def hotspot_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.hotspot_grid(read_incidents(spark, folder))
+
+
 # Streams over the tables of a folder, run until every file present has been processed.
 
 

@@ -16,6 +16,8 @@ them as the temporary view ``incidents_clean``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +50,16 @@ def clearance_medians(backfilled: DataFrame) -> DataFrame:
 
 
 def cleanse(
-    backfilled: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, dated: DataFrame | None = None
+    backfilled: DataFrame,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    dated: DataFrame | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The 16-column working dataset from backfilled raw rows (row order left open).
 
     ``dated`` holds the rows that medians come from. The raw table serves as well as the backfilled
-    one, since medians use no zip, and saves their scan the backfill.
+    one, since medians use no zip, and saves their scan the backfill. ``extra`` names raw columns
+    to keep beside the 16.
     """
     kept = backfilled.where(F.col("occurred_date_time").isNotNull())
     imputed = impute_from_groups(
@@ -83,7 +89,8 @@ def cleanse(
         "zip_code",
         "latitude",
         "longitude",
-    ).select(*CLEAN_COLUMNS)
+        *extra,
+    ).select(*CLEAN_COLUMNS, *extra)
 
 
 def publish_clean(clean: DataFrame, path: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ streaming ingestion.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,16 +129,17 @@ def normalize_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def convert_text_columns(df: DataFrame) -> DataFrame:
+def convert_text_columns(df: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Convert the 27 text columns of a raw export to their typed form.
 
     Three projections, each reading the columns the previous one computed: timestamp texts
     are split into parts (one pattern match each), every typed value is computed once, and
     then each value is checked against its text. Computing a value and checking it in the
-    same expression would evaluate each conversion twice.
+    same expression would evaluate each conversion twice. ``carried`` columns pass unchanged.
     """
     split = df.select(
         *[F.col(n) for n, _ in RAW_FIELDS],
+        *carried,
         *[timestamp_parts(F.col(n)).alias(f"_parts_{n}") for n in EXPORT_TIMESTAMP_COLUMNS],
     )
     values, checks = [], []
@@ -153,23 +156,24 @@ def convert_text_columns(df: DataFrame) -> DataFrame:
             value, kind = text.try_cast(dtype), "number"
         values.append(value.cast(dtype).alias(f"_value_{name}"))
         checks.append(checked(F.col(f"_value_{name}"), text, f"Malformed {kind} in {name}: ").alias(name))
-    typed = split.select(*[F.col(n) for n, _ in RAW_FIELDS], *values)
-    return typed.select(*checks)
+    typed = split.select(*[F.col(n) for n, _ in RAW_FIELDS], *carried, *values)
+    return typed.select(*checks, *carried)
 
 
-def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
+def export_text_rows(files: DataFrame, content: str = "content", carried: Sequence[str] = ()) -> DataFrame:
     """One row per data line of every file, with the 27 raw columns still as text.
 
     Missing-value tokens are already NULL; nothing else is converted. Files may order their
-    columns differently: fields are picked by the normalised header name.
+    columns differently: fields are picked by the normalised header name. ``carried`` names
+    columns of ``files`` that each line keeps, after its own.
     """
     # Each step reads the columns the previous one computed, so the file text is scanned by
     # the record pattern once and the header line is parsed once per file.
-    per_file = files.select(F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0).alias("records"))
-    per_file = per_file.select("records", F.element_at(F.col("records"), 1).alias("_header_line"))
-    per_file = per_file.select("records", record_fields(F.col("_header_line")).alias("_header_fields"))
+    per_file = files.select(*carried, F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0).alias("records"))
+    per_file = per_file.select(*carried, "records", F.element_at(F.col("records"), 1).alias("_header_line"))
+    per_file = per_file.select(*carried, "records", record_fields(F.col("_header_line")).alias("_header_fields"))
     per_file = per_file.select(
-        "records", F.transform("_header_fields", lambda f: normalize_header_name(unquoted(f))).alias("header")
+        *carried, "records", F.transform("_header_fields", lambda f: normalize_header_name(unquoted(f))).alias("header")
     )
 
     present = F.filter(F.col("header"), lambda h: h != "")
@@ -186,8 +190,8 @@ def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
 
     # Header positions are computed per file in their own projection: expressions placed next
     # to a generator in one select would be evaluated again for every generated line.
-    kept = ["_width", *(f"_pos_{n}" for n, _ in RAW_FIELDS)]
-    per_file = per_file.select("records", F.size("header").alias("_width"), *positions)
+    kept = [*carried, "_width", *(f"_pos_{n}" for n, _ in RAW_FIELDS)]
+    per_file = per_file.select(*carried, "records", F.size("header").alias("_width"), *positions)
     lines = per_file.select(
         *kept,
         F.explode(F.slice(F.col("records"), 2, F.greatest(F.size("records") - 1, F.lit(0)))).alias("record"),
@@ -196,13 +200,15 @@ def export_text_rows(files: DataFrame, content: str = "content") -> DataFrame:
     surplus = F.size("_split") > F.col("_width")
     refused = _fail("Line has more fields than its header: ", F.col("record"))
     fields = split.select(*kept, F.when(surplus, refused).otherwise(F.col("_split")).alias("fields"))
-    texts = fields.select(*[F.try_element_at(F.col("fields"), F.col(f"_pos_{n}")).alias(n) for n, _ in RAW_FIELDS])
-    return texts.select(*[null_missing(unquoted(F.col(n))).alias(n) for n, _ in RAW_FIELDS])
+    texts = fields.select(
+        *[F.try_element_at(F.col("fields"), F.col(f"_pos_{n}")).alias(n) for n, _ in RAW_FIELDS], *carried
+    )
+    return texts.select(*[null_missing(unquoted(F.col(n))).alias(n) for n, _ in RAW_FIELDS], *carried)
 
 
-def parse_export(files: DataFrame, content: str = "content") -> DataFrame:
-    """Typed raw incident rows (27 columns) from export files, one per data line."""
-    return convert_text_columns(export_text_rows(files, content))
+def parse_export(files: DataFrame, content: str = "content", carried: Sequence[str] = ()) -> DataFrame:
+    """Typed raw incident rows (27 columns, then ``carried`` ones) from export files, one per data line."""
+    return convert_text_columns(export_text_rows(files, content, carried), carried)
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
