@@ -2,9 +2,10 @@
 
 Every text is scanned as it stands. Then a worklist unwraps what it encodes: percent escapes,
 Unicode escapes, base64, and compressed data inside base64. Each unwrapped layer is scanned by the
-same rules and searched for further layers, until nothing new comes up. A layer seen before is not
-taken again. Each layer keeps the place in the original text of all its characters, so a secret
-three layers down is reported where its encoding stands.
+same rules and searched for further layers, until nothing new comes up. Each layer keeps the place
+in the original text of all its characters, so a secret three layers down is reported where its
+encoding stands. A layer is left out only if the same text was read from the same place before;
+repeats elsewhere in the document are reported too.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 ASSIGN = re.compile(
@@ -73,6 +75,10 @@ class Layer:
     def place(self, start: int, end: int) -> tuple[int, int]:
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
 
+    def identity(self) -> tuple[str, bytes, bytes]:
+        """Equal for layers with the same text and the same places."""
+        return self.text, xxhash.xxh3_128_digest(self.starts), xxhash.xxh3_128_digest(self.ends)
+
 
 def _from_bytes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer | None:
     """A layer from decoded bytes with a place for each; None if they are no readable text."""
@@ -154,7 +160,7 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     raw = text.encode()
     base = find_secrets(text, raw)
     more: set[tuple[str, int, int]] = set()
-    seen = {text}
+    seen: set[tuple[str, bytes, bytes]] = set()
     work: list[tuple[str, bytes, Layer | None]] = [(text, raw, None)]
     while work:
         outer, outer_raw, origin = work.pop()
@@ -162,11 +168,13 @@ def scan(text: str) -> list[tuple[str, int, int]]:
             if isinstance(layer, tuple):
                 more.add(("unread", *(origin.place(*layer) if origin else layer)))
                 continue
-            if not layer.text or layer.text in seen:
+            if not layer.text:
                 continue
-            seen.add(layer.text)
             if origin:
                 layer = Layer(layer.text, origin.starts[layer.starts], origin.ends[layer.ends - 1])
+            if (identity := layer.identity()) in seen:
+                continue
+            seen.add(identity)
             inner = layer.text.encode()
             more.update((f"encoded_{k}", *layer.place(a, b)) for k, a, b in find_secrets(layer.text, inner))
             work.append((layer.text, inner, layer))

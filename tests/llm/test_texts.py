@@ -52,6 +52,19 @@ def test_secrets_inside_nested_encodings():
     assert scan("token: abc") == [] and scan("") == []
 
 
+def test_every_place_of_a_repeated_encoded_secret():
+    secret = "password=hunter2hunter2"  # made up for the test
+    plain = base64.b64encode(secret.encode()).decode()
+    hidden = [plain, quote(secret, safe=""), plain, base64.b64encode(gzip.compress(secret.encode())).decode()]
+    text = "\n".join(f"line {h} end" for h in hidden)
+    found = [(a, b) for kind, a, b in scan(text) if kind == "encoded_assign"]
+    at = 0
+    for h in hidden:
+        at = text.index(h, at)
+        assert any(at <= a < b <= at + len(h) for a, b in found)
+        at += len(h)
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     assert scan_documents(odd_docs).where(F.size("spans") > 0).count() == 0
     assert scan_documents(no_docs).count() == 0
