@@ -4,7 +4,8 @@ Every text is scanned as it stands. Then a worklist unwraps what it encodes: per
 Unicode escapes, base64, and compressed data inside base64. Each unwrapped layer is scanned by the
 same rules and searched for further layers, until nothing new comes up. Each layer keeps the place
 in the original text of all its characters, so a secret three layers down is reported where its
-encoding stands. A layer is left out only if the same text was read from the same place before;
+encoding stands. Escapes are undone in a whole layer at once, and base64 that is wrapped over several
+lines is read as one run, so a secret may reach beyond the part that is encoded. A layer is left out only if the same text was read from the same place before;
 repeats elsewhere in the document are reported too.
 """
 
@@ -32,7 +33,9 @@ KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-TOKEN = re.compile(r"\S+")
+#: Base64 that goes on in the next lines.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "encoded_assign", "encoded_access", "encoded_hex", "unread")
@@ -94,20 +97,20 @@ def _from_bytes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer | Non
     return Layer(text, starts, ends)
 
 
-def _unescape(text: str, at: int, pattern: re.Pattern, value) -> Layer:
-    """``text``, found at ``at``, with every match of ``pattern`` replaced by ``value(match)``."""
+def _unescape(text: str, pattern: re.Pattern, value) -> Layer:
+    """``text`` with every match of ``pattern`` replaced by ``value(match)``."""
     parts, starts, ends, last = [], [], [], 0
     for m in [*pattern.finditer(text), None]:
         start = m.start() if m else len(text)
         parts.append(text[last:start])
-        starts += range(at + last, at + start)
-        ends += range(at + last + 1, at + start + 1)
+        starts.append(np.arange(last, start))
+        ends.append(np.arange(last + 1, start + 1))
         if m:
             parts.append(new := value(m))
-            starts += [at + m.start()] * len(new)
-            ends += [at + m.end()] * len(new)
+            starts.append(np.full(len(new), m.start()))
+            ends.append(np.full(len(new), m.end()))
             last = m.end()
-    return Layer("".join(parts), np.array(starts, np.int64), np.array(ends, np.int64))
+    return Layer("".join(parts), np.concatenate(starts), np.concatenate(ends))
 
 
 def _character(match: re.Match) -> str:
@@ -119,9 +122,13 @@ def _percent(match: re.Match) -> str:
     return bytes.fromhex(match[0].replace("%", "")).decode(errors="replace")
 
 
-def _unpack(text: str, at: int) -> Iterator[Layer | tuple[int, int]]:
-    """What a base64 run stands for; a span if it is compressed data too large to read."""
+def _unpack(text: str, at: np.ndarray) -> Iterator[Layer | tuple[int, int]]:
+    """What a base64 run, its characters found at ``at``, stands for.
+
+    A span is returned for compressed data too large to read.
+    """
     body = text.rstrip("=")
+    start, end = int(at[0]), int(at[-1]) + 1
     try:
         raw = base64.b64decode(body.translate({45: "+", 95: "/"}) + "=" * (-len(body) % 4))
     except (binascii.Error, ValueError):
@@ -133,26 +140,55 @@ def _unpack(text: str, at: int) -> Iterator[Layer | tuple[int, int]]:
         except zlib.error:
             packed = b""
         if reader.unconsumed_tail:
-            yield at, at + len(text)
+            yield start, end
         elif packed:
             whole = np.ones(len(packed), np.int64)
-            if layer := _from_bytes(packed, whole * at, whole * (at + len(text))):
+            if layer := _from_bytes(packed, whole * start, whole * end):
                 yield layer
             return
     bits = np.arange(len(raw))
-    if layer := _from_bytes(raw, at + bits * 4 // 3, at + (bits * 8 + 7) // 6 + 1):
+    if layer := _from_bytes(raw, at[bits * 4 // 3], at[(bits * 8 + 7) // 6] + 1):
         yield layer
 
 
+def _wrapped_runs(text: str) -> Iterator[list[list[tuple[int, int]]]]:
+    """For each base64 run wrapped over several lines, the lines it may consist of, most first.
+
+    All lines but the last are equally long. The first may stand behind other text, and the line
+    after the last full one may belong to the run or not; what can be decoded decides.
+    """
+    for m in WRAPPED.finditer(text):
+        lines = [line.span() for line in BASE64_LINE.finditer(text, *m.span())]
+        width = [b - a for a, b in lines]
+        if max(width) < 16:
+            continue
+        before = text[text.rfind("\n", 0, m.start()) + 1 : m.start()]
+        at = 0
+        while at < len(lines) - 1:
+            behind = at == 0 and width[0] < width[1] and before.strip() != ""
+            full = end = at + behind
+            while end < len(lines) and width[end] == width[full]:
+                end += 1
+            ends = [end + 1, end] if end < len(lines) and width[end] < width[full] else [end]
+            yield [lines[a:b] for a in sorted({at, full}) for b in ends if b - a > 1]
+            at = end
+
+
 def _unwrap(text: str, raw: bytes) -> Iterator[Layer | tuple[int, int]]:
     """The layers that ``text`` encodes, each placed in ``text``."""
     if b"%" in raw and PERCENT.search(text):
-        yield from (_unescape(m[0], m.start(), PERCENT, _percent) for m in TOKEN.finditer(text) if PERCENT.search(m[0]))
+        yield _unescape(text, PERCENT, _percent)
     if (b"\\" in raw or b"&#" in raw) and UNICODE.search(text):
-        yield from (_unescape(m[0], m.start(), UNICODE, _character) for m in TOKEN.finditer(text) if UNICODE.search(m[0]))
+        yield _unescape(text, UNICODE, _character)
     if b"x" * 16 in raw.translate(_BASE64_RUNS):
         for m in BASE64.finditer(text):
-            yield from _unpack(m[0], m.start())
+            yield from _unpack(m[0], np.arange(*m.span()))
+        for choices in _wrapped_runs(text):
+            for lines in choices:
+                run = "".join(text[a:b] for a, b in lines)
+                if found := list(_unpack(run, np.concatenate([np.arange(a, b) for a, b in lines]))):
+                    yield from found
+                    break
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:

@@ -65,6 +65,26 @@ def test_every_place_of_a_repeated_encoded_secret():
         at += len(h)
 
 
+def test_secrets_that_reach_beyond_their_encoded_part():
+    # All secrets are made up for the test.
+    for text in ("say password%3A hunter22 now", r'{"user": "kim", "password": "hunt\u0065r22"}'):
+        ((kind, a, b),) = scan(text)
+        assert kind == "encoded_assign" and text[a:b].startswith("password") and text[a:b].endswith("r22")
+
+
+def test_secrets_in_wrapped_base64():
+    pick = random.Random(4)
+    noise = " ".join(str(pick.random()) for _ in range(30))
+    plain = f"{noise[:50]} password=hunter2hunter2 {noise}".encode()  # made up for the test
+    for data in (plain, gzip.compress(plain)):
+        for before, after in (("see\n", "\nend"), ("-----BEGIN_A_MESSAGE-----\n", "\n-----END"), ("data: ", " end")):
+            whole = before.rpartition("\n")[2] + base64.b64encode(data).decode().rstrip("=")
+            lines = "\r\n".join(whole[i : i + 76] for i in range(0, len(whole), 76))
+            text = before.rpartition("\n")[0] + "\n" + lines + after
+            found = [text[a:b] for kind, a, b in scan(text) if kind == "encoded_assign"]
+            assert any(len("".join(x.split())) >= 30 and "\r\n" in x for x in found)
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     assert scan_documents(odd_docs).where(F.size("spans") > 0).count() == 0
     assert scan_documents(no_docs).count() == 0
