@@ -1,13 +1,13 @@
-"""Find personal data, and the terms around it that give it away.
+"""Find personal data, and the terms that give it away.
 
 Addresses, card and phone numbers are found by their form. Each distinct value is a protected
-entity. The words beside an entity are then weighed by how much seeing them tells about it: the
-pointwise mutual information of term and entity over the whole corpus, as a share of all that is
-to be known about the entity (its own information content). A term that reaches ``max_disclosure``
-is as good as the entity itself and is generalised with it.
+entity. The other words of its documents are then weighed by how much seeing them tells about it:
+the pointwise mutual information of term and entity over the whole corpus, as a share of all that
+is to be known about the entity (its own information content). A term that reaches
+``max_disclosure`` is as good as the entity itself and is generalised wherever it stands.
 
-All of it is Spark expressions, aggregations and joins. Only words within ``CONTEXT`` characters
-of an entity are paired with it, so rows grow with the entities and never with their square.
+All of it is Spark expressions, aggregations and joins. Terms and entities are counted first. Pairs
+whose own counts rule out a high share, as with all common words, are never aggregated.
 """
 
 from __future__ import annotations
@@ -31,11 +31,9 @@ KINDS = [*PATTERNS, "term"]
 #: What a text must hold for a kind to be looked for at all.
 _SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-#: Characters on either side of an entity whose words may disclose it.
-CONTEXT = 100
 TERM = r"[\p{L}\p{N}]{3,}"
-#: Largest number of terms that is broadcast (8 bytes each); more are joined by a shuffle.
-BROADCAST_TERMS = 1_000_000
+#: Largest number of counted terms or entities that is broadcast (16 bytes each); more are joined by a shuffle.
+BROADCAST_COUNTS = 1_000_000
 
 
 def _luhn(digits: Column) -> Column:
@@ -88,108 +86,102 @@ def _located(text: Column, pattern: str, kind: str, accept=lambda value: F.lit(T
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``__text_hash`` and ``entities``: personal data by its form, with its context."""
+    """Personal data by its form: ``doc_id``, ``__text_hash``, ``entities`` and ``__rest``.
+
+    ``__rest`` is the text with spaces in place of the entities, so all else keeps its place.
+    ``__row`` numbers the rows once the result is stored.
+    """
     text = F.col("__text")
     base = docs.select("doc_id", text_or_empty("text").alias("__text"))
     for kind, pattern in PATTERNS.items():
         sign = text.contains("@") if kind == "email" else text.rlike(_SIGNS[kind])
         found = F.when(sign, _located(text, pattern, kind, lambda value, kind=kind: _valid(kind, value)))
         base = base.withColumn(f"__{kind}", F.coalesce(found, F.array()))
-    spans = F.array_sort(F.concat(*(F.col(f"__{kind}") for kind in PATTERNS)))
-    context = F.transform(
-        spans,
-        lambda s: F.struct(
-            s["start"].alias("start"),
-            s["kind"].alias("kind"),
-            s["end"].alias("end"),
-            s["value"].alias("value"),
-            F.substring_index(
-                F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))),
-                "\n",
-                -1,
-            ).alias("left"),
-            F.substring_index(F.substring(text, s["end"] + 1, F.lit(CONTEXT)), "\n", 1).alias("right"),
-        ),
-    )
-    return base.select("doc_id", F.xxhash64("__text").alias("__text_hash"), context.alias("entities"))
-
+    base = base.withColumn("entities", F.array_sort(F.concat(*(F.col(f"__{kind}") for kind in PATTERNS))))
+
+    def blank(seen: Column, span: Column) -> Column:
+        start = F.greatest(span["start"], seen["at"])
+        between = F.substring(text, seen["at"] + 1, start - seen["at"])
+        return F.when(span["end"] <= seen["at"], seen).otherwise(
+            F.struct(
+                span["end"].alias("at"),
+                F.concat(seen["text"], between, F.repeat(F.lit(" "), span["end"] - start)).alias("text"),
+            )
+        )
 
-def _nearby_terms(found: DataFrame) -> DataFrame:
-    """One row for each word beside an entity: entity, term, document, context and place."""
-    entity = F.col("__entity")
-    rows = found.select("doc_id", "__text_hash", F.explode("entities").alias("__entity")).select(
+    rest = F.aggregate(
+        "entities",
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+        blank,
+        lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text))),
+    )
+    return base.select(
         "doc_id",
-        "__text_hash",
-        F.xxhash64("__entity.kind", "__entity.value").alias("entity"),
-        F.xxhash64("__entity.left", "__entity.right").alias("context"),
-        F.explode(
-            F.concat(
-                # A word that touches the outer end of a full context may be cut off.
-                F.transform(
-                    F.filter(
-                        _located(entity["left"], TERM, "term"),
-                        lambda t: (t["start"] > 0) | (F.length(entity["left"]) < CONTEXT),
-                    ),
-                    lambda t: _moved(t, entity["start"] - F.length(entity["left"])),
-                ),
-                F.transform(
-                    F.filter(_located(entity["right"], TERM, "term"), lambda t: t["end"] < CONTEXT),
-                    lambda t: _moved(t, entity["end"]),
-                ),
-            )
-        ).alias("__term"),
+        F.xxhash64("__text").alias("__text_hash"),
+        "entities",
+        F.when(F.size("entities") > 0, rest).otherwise(text).alias("__rest"),
+        F.monotonically_increasing_id().alias("__row"),
     )
-    return rows.select("*", F.lower("__term.value").alias("term")).where(F.col("doc_id").isNotNull())
 
 
-def _moved(term: Column, by: Column) -> Column:
-    return F.struct(
-        (term["start"] + by).alias("start"), term["kind"].alias("kind"), (term["end"] + by).alias("end"), term["value"].alias("value")
-    )
+def _terms() -> Column:
+    """The distinct terms of a row's ``__rest``."""
+    return F.array_distinct(F.transform(F.regexp_extract_all("__rest", F.lit(TERM), F.lit(0)), F.lower))
 
 
-def disclosing_terms(docs: DataFrame, nearby: DataFrame, max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure``: the terms that give an entity away.
+def _small(counts: DataFrame) -> DataFrame:
+    return F.broadcast(counts) if counts.count() <= BROADCAST_COUNTS else counts
 
-    Documents are counted over the whole corpus. Pairs seen in fewer than ``min_contexts``
-    different contexts are left alone, since copies of one sentence prove nothing.
-    """
-    with_entity = nearby.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    beside_any = nearby.groupBy("term").agg(F.count_distinct("doc_id").alias("beside_any"))
-    known = F.log2(F.lit(docs.count()) / F.col("with_entity"))
 
-    def disclosure(with_term: str) -> Column:
-        told = known + F.log2(F.least(F.lit(1.0), F.col("both") / F.col(with_term)))
-        return F.when(known > 0, told / known)
+def disclosing_terms(found: DataFrame, max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
+    """``entity``, ``__term`` (the term's hash) and ``disclosure``: the terms that give an entity away.
 
-    # A term is in at least as many documents as have it beside some entity. If that many already
-    # dilute it, as with all common words, the rest of the corpus need not be counted for it.
-    joint = store_table(
-        nearby.groupBy("entity", "term")
-        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-        .where(F.col("contexts") >= min_contexts)
-        .join(with_entity, "entity")
-        .join(beside_any, "term")
-        .where(disclosure("beside_any") >= max_disclosure),
-        "entity-terms",
+    ``found`` is the stored result of :func:`find_entities`. Term and entity count as seen together
+    if one document holds both, however far apart. Pairs seen in fewer than ``min_contexts``
+    different texts are left alone, since copies of one text prove nothing.
+    """
+    # Copies of a text hold the same pairs, so each text is paired once and counts for all its copies.
+    texts = store_table(
+        found.where(F.size("entities") > 0)
+        .groupBy("__text_hash")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("__rest").alias("__rest")),
+        "texts-with-entities",
     )
-    terms = store_table(joint.select(F.xxhash64("term").alias("__term")).distinct(), "candidate-terms")
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
-    words = docs.select(
-        F.explode(
-            F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit(TERM), F.lit(0)))
-        ).alias("__word")
+    entities = F.array_distinct(F.transform("entities", lambda s: F.xxhash64(s["kind"], s["value"])))
+    with_entity = store_table(
+        texts.select("copies", F.explode(entities).alias("entity"))
+        .groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= min_contexts)
+        .drop("contexts"),
+        "entity-counts",
     )
-    with_term = (
-        words.select(F.xxhash64("__word").alias("__term"))
-        .join(terms, "__term", "left_semi")
-        .groupBy("__term")
+    # A pair is in no more texts than its term.
+    with_term = store_table(
+        found.select(F.explode(_terms()).alias("__word"))
+        .groupBy(F.xxhash64("__word").alias("__term"))
         .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term") >= min_contexts),
+        "term-counts",
     )
+    known = F.log2(F.lit(found.count()) / F.col("with_entity"))
+
+    def disclosure(both: str) -> Column:
+        told = known + F.log2(F.least(F.lit(1.0), F.col(both) / F.col("with_term")))
+        return F.when(known > 0, told / known)
+
     return (
-        joint.join(with_term, F.xxhash64("term") == F.col("__term"))
-        .select("entity", "term", disclosure("with_term").alias("disclosure"))
+        texts.select("copies", "__rest", F.explode(entities).alias("entity"))
+        .join(_small(with_entity), "entity")
+        .select("copies", "entity", "with_entity", F.explode(_terms()).alias("__word"))
+        .withColumn("__term", F.xxhash64("__word"))
+        .join(_small(with_term), "__term")
+        # No more documents hold both than hold the entity.
+        .where(disclosure("with_entity") >= max_disclosure)
+        .groupBy("entity", "__term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("both"), F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= min_contexts)
+        .select("entity", "__term", disclosure("both").alias("disclosure"))
         .where(F.col("disclosure") >= max_disclosure)
     )
 
@@ -197,24 +189,35 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, max_disclosure: float =
 def personal_data(docs: DataFrame, max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
     """``doc_id``, ``__text_hash`` and ``spans`` (kind, start, end) of every document.
 
-    Kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``. Places are in characters, the
-    end exclusive; spans are ordered by start and kind. NULL and empty texts have none. Rows that
-    repeat a ``doc_id`` are all returned; documents without one get no terms.
+    Kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``. A term that discloses any entity
+    is listed at all its places in all documents. Places are in characters, the end exclusive; spans
+    are ordered by start and kind. NULL and empty texts have none. Rows that repeat a ``doc_id``, or
+    lack one, are all returned.
     """
     found = store_table(find_entities(docs), "entities")
-    nearby = store_table(_nearby_terms(found), "nearby-terms")
-    telling = disclosing_terms(docs, nearby, max_disclosure, min_contexts)
+    telling = store_table(
+        disclosing_terms(found, max_disclosure, min_contexts).select("__term").distinct(), "disclosing-terms"
+    )
+    held = (
+        found.select("__row", F.explode(_terms()).alias("__word"))
+        .withColumn("__term", F.xxhash64("__word"))
+        .join(_small(telling), "__term", "left_semi")
+        .groupBy("__row")
+        .agg(F.collect_list("__word").alias("__held"))
+    )
     added = (
-        nearby.join(telling, ["entity", "term"])
-        .groupBy(F.col("doc_id").alias("__doc"), F.col("__text_hash").alias("__hash"))
-        .agg(F.collect_set(F.struct("__term.start", "__term.kind", "__term.end")).alias("__added"))
+        found.select("__row", "__rest")
+        .join(held, "__row")
+        .select(
+            "__row",
+            F.transform(
+                _located(F.col("__rest"), TERM, "term", lambda value: F.array_contains("__held", F.lower(value))), _place
+            ).alias("__added"),
+        )
     )
     names = F.array(*map(F.lit, KINDS))
-    base = F.transform("entities", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    spans = F.array_sort(F.concat(base, F.coalesce("__added", F.array())))
-    return found.join(
-        added, (F.col("doc_id") == F.col("__doc")) & (F.col("__text_hash") == F.col("__hash")), "left"
-    ).select(
+    spans = F.array_sort(F.concat(F.transform("entities", _place), F.coalesce("__added", F.array())))
+    return found.drop("__rest").join(added, "__row", "left").select(
         "doc_id",
         "__text_hash",
         F.transform(
@@ -223,6 +226,10 @@ def personal_data(docs: DataFrame, max_disclosure: float = 0.8, min_contexts: in
     )
 
 
+def _place(span: Column) -> Column:
+    return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"))
+
+
 def sanitise(docs: DataFrame, max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
     """``docs`` with personal data and the terms that disclose it generalised in ``text``.
 

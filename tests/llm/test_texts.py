@@ -104,6 +104,19 @@ def test_personal_data_and_disclosing_terms(spark, no_docs, odd_docs):
     assert sanitise(odd_docs).count() == 11 and personal_data(no_docs).count() == 0
 
 
+def test_disclosing_terms_anywhere_in_any_document(spark):
+    # Names and addresses are made up for the test.
+    far = "plain words " * 20
+    rows = [(i, f"Name: Zorblax\nEmail: kim@mail.example.org\n{far}{i} and ZORBLAX again") for i in range(6)]
+    rows += [(i, f"{far}{i}") for i in range(6, 80)] + [(None, "only zorblax")]
+    spans = {r.doc_id: r.spans for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    found = {i: [texts[i][s.start : s.end] for s in found if s.kind == "term"] for i, found in spans.items()}
+    assert all({"Zorblax", "ZORBLAX"} <= set(found[i]) and "plain" not in found[i] for i in range(6))
+    assert "zorblax" in found[None] and found[30] == []
+    assert "kim" not in found[0]
+
+
 def test_statistics_by_hand(spark, odd_docs):
     text = "a b c d e f\na b c d e x\na b c d e f #1!"
     row = with_text_statistics(spark.createDataFrame([(text,)], "text string")).first()
