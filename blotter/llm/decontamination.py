@@ -5,7 +5,8 @@ fingerprints over their words, and the items' fingerprints are indexed by ``radi
 bits: two fingerprints within the radius agree on at least one whole block, so the index finds
 every such pair. The candidates are then verified by the exact weighted similarity of their
 five-word shingles. A window that shares no shingle with any item of its length has similarity
-zero, so only windows around shared shingles are fingerprinted.
+zero, so only windows around shared shingles are fingerprinted. A document shorter than an item that
+it shares a shingle with is one window, verified by the same similarity.
 
 Documents are never shuffled. The benchmark is the stated query set: it is read in blocks of
 bounded size, and each block is held against the whole corpus.
@@ -116,6 +117,13 @@ class Benchmark:
             own = [(len(w), c) for w, c in zip(words, self.shingles, strict=True) if len(w) and min(SHINGLE, len(w)) == size]
             keys, lengths = zip(*sorted({(shingle, length) for length, c in own for shingle in c}), strict=True)
             self.known[size] = np.array(keys, np.uint64), np.array(lengths)
+        # The items that hold each full-sized shingle, and every item's length and weight.
+        self.lengths = np.array([len(w) for w in words])
+        self.totals = np.array([sum(n * self.weights[s] for s, n in c.items()) for c in self.shingles])
+        held = sorted((s, i) for i, c in enumerate(self.shingles) if len(words[i]) >= SHINGLE for s in c)
+        self.held = np.array([s for s, _ in held], np.uint64)
+        self.holders = np.array([i for _, i in held], np.int64)
+        self.held_weights = np.array([self.weights[s] for s, _ in held])
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of the window's and the item's shingle counts."""
@@ -123,6 +131,21 @@ class Benchmark:
         weight = lambda c: sum(n * self.weights.get(s, self.rare) for s, n in c.items())
         return weight(a & b) / weight(a | b)
 
+    def longer_items(self, hashes: np.ndarray) -> list[int]:
+        """Items longer than a document that share enough weight with it to be similar."""
+        if len(hashes) >= self.lengths.max(initial=0):
+            return []
+        own = shingle_hashes(hashes, SHINGLE)
+        low = np.searchsorted(self.held, own)
+        count = np.searchsorted(self.held, own, "right") - low
+        if not count.any():
+            return []
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        # At least what both have in common, which must reach that share of the item alone.
+        shared = np.bincount(self.holders[at], self.held_weights[at], len(self.lengths))
+        enough = (shared > 0) & (shared >= (MIN_SIMILARITY - 1e-9) * self.totals)
+        return np.flatnonzero(enough & (self.lengths > len(hashes))).tolist()
+
     def find(self, hashes: np.ndarray) -> list[tuple[int, int, int, float]]:
         """``(item, first word, end word, similarity)``: each item's best window in a document."""
         best: dict[int, tuple[float, int, int]] = {}
@@ -134,7 +157,7 @@ class Benchmark:
                 for length in set(lengths[low[at] : high[at]].tolist()):
                     starts.setdefault(length, set()).update(range(at + size - length, at + 1))
         for length, found in starts.items():
-            # A text that ends inside an item is compared through its last whole window.
+            # A longer text that ends inside an item is compared through its last whole window.
             first = np.array(sorted(s for s in found if 0 <= s <= len(hashes) - length), np.int64)
             for k in range(0, len(first), 4096):
                 block = first[k : k + 4096]
@@ -143,6 +166,8 @@ class Benchmark:
                     item = int(self.members[length][near])
                     if best.get(item, (0,))[0] < 1 and (alike := self.similarity(windows[query], item)) > best.get(item, (0,))[0]:
                         best[item] = alike, int(block[query]), int(block[query]) + length
+        for item in self.longer_items(hashes):
+            best[item] = self.similarity(hashes, item), 0, len(hashes)
         return [(i, a, b, s) for i, (s, a, b) in best.items() if s >= MIN_SIMILARITY]
 
 

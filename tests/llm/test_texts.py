@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe
 from blotter.llm.decision_list import judge_quality, keep_good_documents, learn_decision_list
-from blotter.llm.decontamination import HammingIndex, drop_contaminated, find_contamination
+from blotter.llm.decontamination import Benchmark, HammingIndex, drop_contaminated, find_contamination, hash_words, words_of
 from blotter.llm.disclosure import personal_data, sanitise
 from blotter.llm.jobs import rank_file, verified_tokens
 from blotter.llm.quality_model import score_quality
@@ -186,6 +186,15 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_documents_shorter_than_a_benchmark_item():
+    words = [f"w{i}" for i in range(39)]
+    items = Benchmark([" ".join(words), " ".join(f"v{i}" for i in range(60)), "one two", ""])
+    find = lambda part: items.find(hash_words(words_of(" ".join(part))))
+    ((item, start, end, similarity),) = find(words[:-1])
+    assert (item, start, end) == (0, 0, 38) and abs(similarity - 34 / 35) < 1e-9
+    assert find(words[4:]) and not find(words[:30]) and not find(words[:3]) and not find([])
+
+
 def test_revisits(spark):
     record = lambda i, kind, url, at, digest, **headers: (i, kind, url, at, digest, headers)
     rows = [
