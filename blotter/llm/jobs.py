@@ -18,6 +18,7 @@ from blotter.llm import (
     quality_model,
     secret_scan,
     simhash,
+    token_counts as token_count,
 )
 from blotter.llm.columns import read_documents, read_labels, text_or_empty
 from blotter.llm.text_statistics import with_text_statistics
@@ -121,3 +122,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: personal data by its form, and terms that disclose it, with their places."""
     found = disclosure.personal_data(read_documents(spark, folder))
     return _span_digests(found, ["email", "ip", "card", "phone"])
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's JSON file from ``folder``, or from the one that TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text()
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it has more than ``limit`` tokens."""
+    counted = token_count.count_tokens(read_documents(spark, folder), tokenizer_definition(tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
