@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import date_from_day_number, day_number
-from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
+from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy, fill_by_lookup
 
 
 def peer_donors(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -22,7 +22,16 @@ def peer_donors(df: DataFrame, key: str, value: str) -> DataFrame:
     shuffle; partial aggregation first reduces every task to one row per (key, value), so a
     key holding a large share of all rows adds no more than one row per task to the shuffle.
     """
-    per_value = df.where(F.col(key).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    return donors_from_counts(value_counts(df, key, value), key, value)
+
+
+def value_counts(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``key``, ``value`` and ``_n``: the rows of each value, NULL included, at each non-NULL key."""
+    return df.where(F.col(key).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def donors_from_counts(per_value: DataFrame, key: str, value: str) -> DataFrame:
+    """The donors of :func:`peer_donors` from the rows that :func:`value_counts` gives."""
     best = F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col("_n")).alias("neg_n"), F.col(value).alias("v"))))
     return per_value.groupBy(key).agg(
         best["v"].alias("donor"),
@@ -64,16 +73,18 @@ def fill_from_peers(
     """Fill NULL ``value`` from the donor of rows with the same ``key``; nothing else changes.
 
     Rows whose key is NULL, or whose key has no known value, keep NULL. Known values never
-    change and the row count is kept. Only the rows that need a value take part in the
-    join; all others pass straight through.
+    change and the row count is kept.
     """
-    columns = df.columns
-    donors = peer_donors(df, key, value).where(F.col("donor").isNotNull() & (F.col("missing_rows") > 0))
-    needs = df.where(F.col(value).isNull() & F.col(key).isNotNull())
-    filled = lookup_join(needs, donors, [key], weight="missing_rows", policy=policy)
-    filled = filled.withColumn(value, F.col("donor").cast(df.schema[value].dataType)).select(*columns)
-    keep = df.where(F.col(value).isNotNull() | F.col(key).isNull())
-    return keep.unionByName(filled)
+    return fill_from_donors(df, peer_donors(df, key, value), key, value, policy)
+
+
+def fill_from_donors(
+    df: DataFrame, donors: DataFrame, key: str, value: str, policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The same with ``donors`` given, such as ones kept from an earlier run."""
+    useful = donors.where(F.col("donor").isNotNull() & (F.col("missing_rows") > 0))
+    needed = F.col(value).isNull() & F.col(key).isNotNull()
+    return fill_by_lookup(df, useful, [key], needed, value, "donor", "missing_rows", policy)
 
 
 def group_median_date(df: DataFrame, by: list[Column], names: list[str], date: str, out: str) -> DataFrame:
@@ -105,13 +116,10 @@ def impute_from_groups(
 ) -> DataFrame:
     """Replace ``date`` by its group's ``median`` where ``when`` holds and the date is NULL.
 
-    Group keys are matched with plain equality, so a NULL key never finds a median. Only
-    the rows that need a date take part in the join; all others pass straight through.
+    Group keys are matched with plain equality, so a NULL key never finds a median.
     """
-    columns = df.columns
-    needed = when & F.col(date).isNull()
-    keyed = df.where(needed).select("*", *[c.alias(f"_k_{n}") for c, n in zip(by, names)])
-    lookup = medians.select(*[F.col(n).alias(f"_k_{n}") for n in names], median, "rows")
-    joined = lookup_join(keyed, lookup, [f"_k_{n}" for n in names], weight="rows", policy=policy)
-    imputed = joined.withColumn(date, F.col(median)).select(*columns)
-    return df.where(~F.coalesce(needed, F.lit(False))).unionByName(imputed)
+    keys = [f"_k_{n}" for n in names]
+    keyed = df.select("*", *[c.alias(k) for c, k in zip(by, keys)])
+    lookup = medians.select(*[F.col(n).alias(k) for n, k in zip(names, keys)], F.col(median).alias("_median"), "rows")
+    needed = F.coalesce(when & F.col(date).isNull(), F.lit(False))
+    return fill_by_lookup(keyed, lookup, keys, needed, date, "_median", "rows", policy).select(*df.columns)

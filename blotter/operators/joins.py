@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.session import materialize
@@ -59,6 +59,32 @@ def lookup_join(
     return _salted_join(facts, lookup, keys, values, weight, policy)
 
 
+def fill_by_lookup(
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    needed: Column,
+    column: str,
+    source: str,
+    weight: str | None = None,
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """``df`` with ``column`` taken from the lookup's ``source`` where ``needed`` holds, NULL if no key matches.
+
+    ``needed`` is true or false for every row. A lookup small enough to broadcast fills all rows in one
+    pass over ``df``. Above that size only the rows that need a value are shuffled, and all others pass by.
+    """
+    lookup = materialize(lookup)
+    columns, kind = df.columns, df.schema[column].dataType
+    if lookup.count() <= policy.broadcast_max_rows:
+        joined = df.join(F.broadcast(lookup.select(*keys, source)), keys, "left")
+        filled = F.when(needed, F.col(source).cast(kind)).otherwise(F.col(column))
+        return joined.withColumn(column, filled).select(*columns)
+    found = _salted_join(df.where(needed), lookup, keys, [source], weight, policy)
+    filled = found.withColumn(column, F.col(source).cast(kind)).select(*columns)
+    return df.where(~needed).unionByName(filled)
+
+
 def _salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -9,14 +9,14 @@ version current, so a rerun after a stop rebuilds the same tables; rows are neve
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
 from blotter.operators.sample import seeded_sample
 from blotter.plans.cleansing import backfill_zips, cleanse, publish_clean
-from blotter.schema import RAW_COLUMNS, RAW_FIELDS
-from blotter.session import store_table, table_folder
+from blotter.schema import RAW_FIELDS
+from blotter.session import table_folder
 from blotter.sources.export_csv import parse_export
+from blotter.sources.large_csv import read_large_export
 from blotter.sources.tables import read_export_files, read_incidents, replace_table
 
 # Sample size and seed of the inspection sample.
@@ -44,6 +44,11 @@ def load_export(files: DataFrame, target: str) -> DataFrame:
     return replace_table(parse_export(spread_files(files)), target)
 
 
+def load_single_file(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Parse one CSV file of any size and replace the table at ``target`` with its rows."""
+    return replace_table(parse_export(read_large_export(spark, path)), target)
+
+
 def export_to_clean(files: DataFrame, target: str, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
     """Load, backfill and cleanse an export, storing each table under ``target``.
 
@@ -57,21 +62,6 @@ def export_to_clean(files: DataFrame, target: str, policy: JoinPolicy = DEFAULT_
     return publish_clean(cleanse(backfilled, policy), f"{root}/clean")
 
 
-def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """``stored`` rows, replaced by those of the newest export file that holds their number.
-
-    ``updates`` are parsed export rows with their ``exported_at`` and ``file_name``; of two files
-    written at once, the greater name is newer. Every row that the newest file has for a number
-    stays, repeats included, and none of an older file. Updates without a number are left out.
-    """
-    source = F.struct("exported_at", "file_name")
-    numbered = updates.where(F.col("incident_number").isNotNull())
-    newest = numbered.groupBy("incident_number").agg(F.max(source).alias("_newest"))
-    current = numbered.join(newest, "incident_number").where(source.eqNullSafe(F.col("_newest")))
-    untouched = stored.join(newest, "incident_number", "left_anti")
-    return untouched.select(*RAW_COLUMNS).unionByName(current.select(*RAW_COLUMNS))
-
-
 def inspection_sample(df: DataFrame) -> DataFrame:
     """The fixed-seed sample of raw rows used to inspect a load before and after typing."""
     return seeded_sample(df, SAMPLE_ROWS, SAMPLE_SEED, SAMPLE_KEYS)
@@ -90,18 +80,6 @@ def export_to_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return export_to_clean(read_export_files(spark, folder), table_folder(spark, folder, "export_to_clean"))
 
 
-def merge_export_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table with corrected and new reports of the export files merged in, stored as a new version.
-
-    Lines without an incident number go to a table of their own, ``unnumbered_lines``.
-    """
-    parsed = parse_export(spread_files(read_export_files(spark, folder)), carried=["exported_at", "file_name"])
-    updates = store_table(parsed, "export-updates")
-    replace_table(updates.where(F.col("incident_number").isNull()), table_folder(spark, folder, "unnumbered_lines"))
-    merged = merge_updates(read_incidents(spark, folder), updates)
-    return replace_table(merged, table_folder(spark, folder, "merged_incidents"))
-
-
 def seeded_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Five reproducible raw rows (seed 10) for inspection."""
     return inspection_sample(read_incidents(spark, folder))

@@ -1,0 +1,76 @@
+"""Stored tables that are updated month by month.
+
+Each update writes the months that it changes to a folder of its own. A list beside them says which
+update holds a month's present rows, so months without changes keep their files. The list grows by one
+file per update, written last: a reader sees all of an update or nothing of it, and an update that stops
+half-way leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from blotter.sources.tables import exists
+
+ENTRIES = "number long, month string, version string, basis long"
+
+
+def month_of(date: str | Column) -> Column:
+    """A date's month as ``2024-03``, or ``none`` for a missing date."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+
+
+class MonthlyTable:
+    """The table at ``path``; ``date`` names the column whose month a row belongs to."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date: str = "report_date"):
+        self.spark, self.path, self.schema, self.date = spark, path, schema, date
+
+    def _entries(self) -> list:
+        """One row per month and update, which is few: months are counted, not rows."""
+        path = f"{self.path}/updates"
+        return self.spark.read.schema(ENTRIES).parquet(path).collect() if exists(self.spark, path) else []
+
+    def number(self) -> int:
+        """How many updates the table has had."""
+        return max((e.number for e in self._entries()), default=0)
+
+    def basis(self) -> int | None:
+        """What the last update was based on, as :meth:`update` was told."""
+        return max(((e.number, e.basis) for e in self._entries()), default=(0, None))[1]
+
+    def folders(self) -> dict[str, str]:
+        """Each present month's folder."""
+        latest = {e.month: e.version for e in sorted(self._entries(), key=lambda e: e.number)}
+        return {m: f"{self.path}/versions/{v}/month={m}" for m, v in sorted(latest.items()) if v}
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The present rows, of ``months`` alone if given."""
+        folders = self.folders()
+        paths = [p for m, p in folders.items() if months is None or m in set(months)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def update(self, rows: DataFrame, months: Iterable[str] | None = None, basis: int | None = None) -> None:
+        """Make ``rows`` all rows of their months; ``months`` names them, so that one may become empty.
+
+        Without ``months`` the rows replace the whole table. ``rows`` may be read from this table.
+        """
+        version = uuid.uuid4().hex
+        target = f"{self.path}/versions/{version}"
+        dated = rows.select(*self.schema.names, month_of(self.date).alias("month"))
+        # Adaptive execution splits large months into several files and joins none across months.
+        dated.hint("rebalance", "month").write.partitionBy("month").parquet(target)
+        written = self.spark.read.schema(T.StructType([*self.schema, T.StructField("month", T.StringType())]))
+        present = {r.month for r in written.parquet(target).groupBy("month").count().collect()}
+        number, changed = self.number() + 1, set(self.folders() if months is None else months) | present
+        entries = [(number, month, version if month in present else None, basis) for month in sorted(changed)]
+        if entries:
+            frame = self.spark.createDataFrame(entries, ENTRIES)
+            frame.coalesce(1).write.mode("append").parquet(f"{self.path}/updates")

@@ -67,6 +67,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/versions/{newest.version}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether any store that Spark can read holds ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder and file-name filter for streaming a stored table.
 

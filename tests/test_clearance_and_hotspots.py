@@ -1,8 +1,7 @@
-"""Open-time curves, clearance chances, map scores and merged updates against plain Python."""
+"""Open-time curves, clearance chances and map scores against plain Python."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 import os
 from collections import Counter
@@ -10,8 +9,7 @@ from collections import Counter
 import pytest
 
 from blotter import jobs
-from blotter.plans import cleansing, ingest
-from blotter.schema import RAW_COLUMNS, RAW_SCHEMA
+from blotter.plans import cleansing
 from blotter.sources.tables import read_incidents
 
 
@@ -94,33 +92,3 @@ def test_prediction_is_no_worse_than_the_rate_of_the_code(spark, data_root):
         key = r.highest_offense_code if known else "all"
         plain += (hits[key] / total[key] - (r.clearance_status not in (None, "N"))) ** 2
     assert sum((r.probability - r.cleared) ** 2 for r in rows) <= 1.02 * plain
-
-
-def test_merge_takes_the_newest_file_of_each_number(spark):
-    def frame(rows, more=""):
-        cut = ", ".join(f"{n} {t.dataType.simpleString()}" for n, t in zip(RAW_COLUMNS, RAW_SCHEMA))
-        return spark.createDataFrame([(n, a, *[None] * 25, *rest) for n, a, *rest in rows], cut + more)
-
-    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
-    stored = frame([(1, "stored"), (1, "stored"), (2, "stored"), (3, "stored")])
-    updates = frame(
-        [
-            (2, "old", early, "b.csv"), (2, "new", late, "a.csv"), (2, "new", late, "a.csv"),
-            (3, "smaller name", late, "a.csv"), (3, "greater name", late, "b.csv"),
-            (4, "first seen", early, "b.csv"), (None, "no number", late, "b.csv"),
-        ],
-        ", exported_at timestamp, file_name string",
-    )
-    merged = ingest.merge_updates(stored, updates)
-    expected = [(1, "stored")] * 2 + [(2, "new")] * 2 + [(3, "greater name"), (4, "first seen")]
-    assert sorted(tuple(r[:2]) for r in merged.collect()) == expected
-    assert sorted(tuple(r[:2]) for r in ingest.merge_updates(merged, updates).collect()) == expected
-
-
-def test_merged_exports_keep_untouched_reports(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    merged = ingest.merge_export_updates(spark, folder)
-    loaded = {r[0] for r in ingest.load_crime_export(spark, folder).select("incident_number").collect()} - {None}
-    stored = {r[0] for r in read_incidents(spark, folder).select("incident_number").collect()}
-    assert {r[0] for r in merged.select("incident_number").collect()} == stored | loaded
-    assert merged.columns == RAW_COLUMNS

@@ -23,7 +23,7 @@ def test_empty_text_is_a_distinct_value(spark):
 
 def test_version_follows_the_files(spark, scratch):
     path = f"{scratch}/t"
-    spark.range(10).repartition(5).write.parquet(path)
+    spark.range(0, 10, 1, 5).write.parquet(path)
     before = table_version(spark, path)
     assert before[0] >= 5 and table_version(spark, path) == before
     time.sleep(1.1)
