@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from blotter.operators.fill import donors_from_counts, fill_from_donors, value_counts
 from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
+from blotter.operators.long_series import with_position
 from blotter.plans.cleansing import cleanse, table_version
 from blotter.plans.ingest import spread_files
 from blotter.schema import CLEAN_COLUMNS, INCIDENTS_TABLE, RAW_COLUMNS, RAW_SCHEMA
@@ -128,9 +129,10 @@ def open_store(spark: SparkSession, folder: str) -> IncidentStore:
 
 
 def split_deliveries(files: DataFrame, count: int) -> list[DataFrame]:
-    """Export files in ``count`` deliveries of about equal size, oldest first."""
-    order = files.select(*SOURCE).repartitionByRange(count, *SOURCE).withColumn("_delivery", F.spark_partition_id())
-    order = store_table(order, "deliveries")
+    """Export files in ``count`` deliveries of equally many files, oldest first."""
+    order = with_position(files.select(*SOURCE), SOURCE, "_position")
+    number = F.floor(F.col("_position") * count / F.greatest(F.lit(files.count()), F.lit(1)))
+    order = store_table(order.select(*SOURCE, number.alias("_delivery")), "deliveries")
     return [files.join(order.where(F.col("_delivery") == i).drop("_delivery"), SOURCE, "left_semi") for i in range(count)]
 
 
@@ -150,9 +152,9 @@ def merge_export_updates(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_cleansed_dataset(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """The working dataset, kept up to date while the export files of ``folder`` arrive in several deliveries."""
     store = open_store(spark, folder)
-    store.refresh()
     for files in split_deliveries(read_export_files(spark, folder), deliveries):
         store.deliver(files)
+        store.refresh()
     return store.refresh()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.sources.tables import exists
+from blotter.sources.tables import exists, folder_names
 
 ENTRIES = "number long, month string, version string, basis long"
 
@@ -67,8 +67,7 @@ class MonthlyTable:
         dated = rows.select(*self.schema.names, month_of(self.date).alias("month"))
         # Adaptive execution splits large months into several files and joins none across months.
         dated.hint("rebalance", "month").write.partitionBy("month").parquet(target)
-        written = self.spark.read.schema(T.StructType([*self.schema, T.StructField("month", T.StringType())]))
-        present = {r.month for r in written.parquet(target).groupBy("month").count().collect()}
+        present = {name.removeprefix("month=") for name in folder_names(self.spark, target) if name.startswith("month=")}
         number, changed = self.number() + 1, set(self.folders() if months is None else months) | present
         entries = [(number, month, version if month in present else None, basis) for month in sorted(changed)]
         if entries:

@@ -67,10 +67,22 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/versions/{newest.version}")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that holds it, as Spark itself reaches them."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether any store that Spark can read holds ``path``."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    hadoop_path, files = _hadoop_path(spark, path)
+    return files.exists(hadoop_path)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder."""
+    hadoop_path, files = _hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(hadoop_path)]
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -80,9 +92,7 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     single file is watched through its parent folder, restricted to that file's name, since
     a file stream source always lists a folder.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hadoop_path).isDirectory():
+    hadoop_path, files = _hadoop_path(spark, path)
+    if files.getFileStatus(hadoop_path).isDirectory():
         return path, None
     return str(hadoop_path.getParent()), hadoop_path.getName()

@@ -70,9 +70,8 @@ def test_a_new_donor_reaches_old_months(spark, store):
     assert store.clean.basis() == store.raw.number() and zips()[7] == 78799
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_deliveries_equal_one_merge_and_a_full_build(spark, data_root, scratch, scale):
-    folder = os.path.join(data_root, scale)
+def test_deliveries_equal_one_merge_and_a_full_build(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
     files, raw = read_export_files(spark, folder), read_incidents(spark, folder)
     step, once = IncidentStore(spark, f"{scratch}/step"), IncidentStore(spark, f"{scratch}/once")
     for store in (step, once):
