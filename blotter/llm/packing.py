@@ -3,9 +3,8 @@
 Groups are taken from the largest to the smallest, and each goes to the shard with the least room
 that still holds it. The shards with room stand in a balanced tree ordered by what is left in
 them. Groups of equal size are placed together, so the plan is made from a histogram of group
-sizes, which stays small for any number of groups. A group too large for a fair share of a shard
-is first split into pieces; without that, one text copied into a third of all rows would fill a
-shard far beyond the others.
+sizes, which stays small for any number of groups. Only a group that no shard could hold is split first,
+such as one text copied into a third of all rows.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from blotter.session import store_table
 GROUP = ["__group_a", "__group_b"]
 #: Sizes are rounded up to this many steps within each power of two; below it they are exact.
 SIZE_STEPS = 4096
-#: Pieces of a split group hold at most this part of a shard.
+#: Pieces of a group that exceeds a shard hold at most this part of one.
 PIECE_PART = 0.125
 
 
@@ -149,7 +148,7 @@ def pack_documents(docs: DataFrame, shards: int) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16 for its record), ``text_crc32``,
     ``shard`` and ``slot``, its place in the shard, without gaps from 0. Equal texts stay together
-    unless they fill more than an eighth of a shard. NULL texts have no bytes and are equal to
+    unless they exceed a shard's fair share of all bytes. NULL texts have no bytes and are equal to
     empty ones. Every row of a repeated ``doc_id`` is packed. An empty table gives an empty table.
     """
     text = text_or_empty("text")
@@ -165,10 +164,11 @@ def pack_documents(docs: DataFrame, shards: int) -> DataFrame:
         "document-sizes",
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
-    most = max(1, int(total / shards * PIECE_PART))
+    fair = total / shards
+    piece_bytes = max(1.0, fair * PIECE_PART)
     groups = rows.groupBy(*GROUP).agg(F.sum("size").alias("__bytes"))
-    split = groups.where(F.col("__bytes") > most).select(
-        *GROUP, F.ceil(2 * F.col("__bytes") / most).cast("long").alias("__pieces")
+    split = groups.where(F.col("__bytes") > fair).select(
+        *GROUP, F.ceil(2 * F.col("__bytes") / piece_bytes).cast("long").alias("__pieces")
     )
     piece = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit("piece")), F.col("__pieces")), F.lit(0))
     pieced = rows.join(store_table(split, "split-groups"), GROUP, "left").withColumn("__piece", piece).drop("__pieces")

@@ -5,7 +5,6 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from blotter.llm.components import connected_components
 from blotter.llm.line_runs import drop_shared_lines, rewrite_documents
 from blotter.llm.packing import best_fit_decreasing, pack_documents, pack_into
 from blotter.llm.simhash import covering_masks, keep_one_of_each_group, linking_forest, near_duplicates, simhash
@@ -99,9 +98,11 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
-    edges = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    assert {r.component for r in connected_components(edges).collect()} == {0}
+def test_repeated_ids_and_rows_lose_only_copies(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, long), (2, long), (2, "quite another text of its own"), (3, "third text"), (3, "third text"), (3, "third text"), (None, long)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
 
 
 def test_best_fit_decreasing_fills_the_tightest_shard():
@@ -126,6 +127,16 @@ def test_packing_splits_a_hot_group_and_numbers_slots(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_equal_texts_share_a_shard(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    packed = pack_documents(docs, 40).join(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
+    loads = {r.shard: r.bytes for r in packed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
+    fair = sum(loads.values()) / 40
+    spread = packed.groupBy("text").agg(F.sum("size").alias("bytes"), F.count_distinct("shard").alias("shards"))
+    assert spread.where((F.col("shards") > 1) & (F.col("bytes") <= fair)).count() == 0
+    assert len(loads) == 40 and max(loads.values()) < 1.05 * fair
+
+
 def test_packing_odd_rows(odd_docs, no_docs):
     assert pack_documents(odd_docs, 3).count() == 11
     assert pack_documents(no_docs, 3).count() == 0

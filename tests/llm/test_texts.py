@@ -4,13 +4,14 @@ import base64
 import gzip
 import os
 import random
+import re
 from urllib.parse import quote
 
 import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe
+from blotter.llm import byte_bpe, secret_scan
 from blotter.llm.decision_list import judge_quality, keep_good_documents, learn_decision_list
 from blotter.llm.decontamination import Benchmark, HammingIndex, drop_contaminated, find_contamination, hash_words, words_of
 from blotter.llm.disclosure import personal_data, sanitise
@@ -52,6 +53,38 @@ def test_secrets_inside_nested_encodings():
     assert scan("token: abc") == [] and scan("") == []
 
 
+def test_layers_of_any_size_and_content(monkeypatch):
+    secret = b"password=hunter2hunter2"  # made up for the test
+    pack = lambda data: base64.b64encode(data).decode()
+    hidden = [
+        pack(gzip.compress(b"first member ") + gzip.compress(b"then " + secret)),
+        *(pack(gzip.compress(odd + b" and " + secret)) for odd in (b"\x01", b"\x00", "\xe9t\xe9".encode("latin-1"))),
+        pack(b"\x00\xff " + secret),
+        pack(gzip.compress(b"plain " + secret + b" and more" * 9 + b"end")[:-12]),
+    ]
+    for text in hidden:
+        assert "encoded_assign" in {s[0] for s in scan(f"take {text} end")}
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    for before in range(900, 1100, 7):
+        packed = pack(gzip.compress(b"lorem " * (before // 6) + b" " * (before % 6) + secret + b" ipsum" * 500))
+        assert {s[0] for s in scan(packed)} == {"encoded_assign"}
+
+
+def test_plain_secrets_match_the_patterns():
+    patterns = {
+        "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    pick = random.Random(8)
+    parts = ["password", "Token", "api_key", "SECRET", "=", ": ", " ", '"', "AKIA", "ABCDEFGH12", "0123456789ab", "fedcba98", "xyz", "-", "\n"]
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=pick.randint(1, 14)))
+        expected = {(k, *m.span()) for k, (p, fits) in patterns.items() for m in re.finditer(p, text) if fits(m)}
+        assert {s for s in scan(text) if s[0] in patterns} == expected
+
+
 def test_every_place_of_a_repeated_encoded_secret():
     secret = "password=hunter2hunter2"  # made up for the test
     plain = base64.b64encode(secret.encode()).decode()
