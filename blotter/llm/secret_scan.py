@@ -5,8 +5,9 @@ Unicode escapes, base64, and compressed data inside base64. Each unwrapped layer
 same rules and searched for further layers, until nothing new comes up. Each layer keeps the place
 in the original text of all its characters, so a secret three layers down is reported where its
 encoding stands. Escapes are undone in a whole layer at once, and base64 that is wrapped over several
-lines is read as one run, so a secret may reach beyond the part that is encoded. A layer is left out only if the same text was read from the same place before;
-repeats elsewhere in the document are reported too.
+lines is read as one run, so a secret may reach beyond the part that is encoded. Compressed layers of any
+size are read in overlapping pieces, with all their members. A layer is left out only if the same text was
+read from the same place before; repeats elsewhere in the document are reported too.
 """
 
 from __future__ import annotations
@@ -35,12 +36,14 @@ UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 that goes on in the next lines.
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+#: Characters that text has none of. Lines put together wrongly decode to many of them.
+UNREADABLE = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x9f]")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
 #: Kinds in the order in which spans with the same start are listed.
-KINDS = ("assign", "access", "hex", "encoded_assign", "encoded_access", "encoded_hex", "unread")
-#: Compressed layers are read up to this size; a larger one is itself reported, as ``unread``.
-MAX_LAYER_BYTES = 64 << 20
+KINDS = ("assign", "access", "hex", "encoded_assign", "encoded_access", "encoded_hex")
+#: Compressed layers are read in pieces of this size, each repeating the end of the one before it.
+PIECE_BYTES, OVERLAP_BYTES = 8 << 20, 1 << 20
 
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -83,20 +86,45 @@ class Layer:
         return self.text, xxhash.xxh3_128_digest(self.starts), xxhash.xxh3_128_digest(self.ends)
 
 
-def _from_bytes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer | None:
-    """A layer from decoded bytes with a place for each; None if they are no readable text."""
+def _from_bytes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer:
+    """A layer from decoded bytes with a place for each. Bytes that are not UTF-8 count as one character each."""
     try:
         text = raw.decode()
     except UnicodeDecodeError:
-        return None
-    if not text or any(c < " " and c not in "\t\n\r\x0b\x0c" for c in text):
-        return None
+        return Layer(raw.decode("latin-1"), starts, ends)
     if len(text) != len(raw):
         first = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
         starts, ends = starts[first], ends[np.append(first[1:], len(raw)) - 1]
     return Layer(text, starts, ends)
 
 
+def _inflated(raw: bytes) -> Iterator[bytes]:
+    """The content of gzip or zlib data in overlapping pieces, one member after the other.
+
+    Damaged data is read as far as it goes.
+    """
+    held, fresh = b"", False
+    while raw:
+        reader = zlib.decompressobj(47)
+        while not reader.eof:
+            try:
+                more = reader.decompress(raw, PIECE_BYTES)
+            except zlib.error:
+                break
+            raw = reader.unconsumed_tail
+            if not more:
+                break
+            held, fresh = held + more, True
+            if len(held) >= PIECE_BYTES:
+                yield held
+                held, fresh = held[-OVERLAP_BYTES:], False
+        if not reader.eof:
+            break
+        raw = reader.unused_data.lstrip(b"\0")
+    if fresh:
+        yield held
+
+
 def _unescape(text: str, pattern: re.Pattern, value) -> Layer:
     """``text`` with every match of ``pattern`` replaced by ``value(match)``."""
     parts, starts, ends, last = [], [], [], 0
@@ -122,11 +150,8 @@ def _percent(match: re.Match) -> str:
     return bytes.fromhex(match[0].replace("%", "")).decode(errors="replace")
 
 
-def _unpack(text: str, at: np.ndarray) -> Iterator[Layer | tuple[int, int]]:
-    """What a base64 run, its characters found at ``at``, stands for.
-
-    A span is returned for compressed data too large to read.
-    """
+def _unpack(text: str, at: np.ndarray) -> Iterator[Layer]:
+    """What a base64 run, its characters found at ``at``, stands for."""
     body = text.rstrip("=")
     start, end = int(at[0]), int(at[-1]) + 1
     try:
@@ -134,21 +159,14 @@ def _unpack(text: str, at: np.ndarray) -> Iterator[Layer | tuple[int, int]]:
     except (binascii.Error, ValueError):
         return
     if raw[:2] == b"\x1f\x8b" or len(raw) > 2 and raw[0] == 0x78 and int.from_bytes(raw[:2]) % 31 == 0:
-        reader = zlib.decompressobj(47)
-        try:
-            packed = reader.decompress(raw, MAX_LAYER_BYTES)
-        except zlib.error:
-            packed = b""
-        if reader.unconsumed_tail:
-            yield start, end
-        elif packed:
-            whole = np.ones(len(packed), np.int64)
-            if layer := _from_bytes(packed, whole * start, whole * end):
-                yield layer
+        compressed = False
+        for piece in _inflated(raw):
+            compressed, whole = True, np.ones(len(piece), np.int64)
+            yield _from_bytes(piece, whole * start, whole * end)
+        if compressed:
             return
     bits = np.arange(len(raw))
-    if layer := _from_bytes(raw, at[bits * 4 // 3], at[(bits * 8 + 7) // 6] + 1):
-        yield layer
+    yield _from_bytes(raw, at[bits * 4 // 3], at[(bits * 8 + 7) // 6] + 1)
 
 
 def _wrapped_runs(text: str) -> Iterator[list[list[tuple[int, int]]]]:
@@ -174,7 +192,7 @@ def _wrapped_runs(text: str) -> Iterator[list[list[tuple[int, int]]]]:
             at = end
 
 
-def _unwrap(text: str, raw: bytes) -> Iterator[Layer | tuple[int, int]]:
+def _unwrap(text: str, raw: bytes) -> Iterator[Layer]:
     """The layers that ``text`` encodes, each placed in ``text``."""
     if b"%" in raw and PERCENT.search(text):
         yield _unescape(text, PERCENT, _percent)
@@ -186,8 +204,9 @@ def _unwrap(text: str, raw: bytes) -> Iterator[Layer | tuple[int, int]]:
         for choices in _wrapped_runs(text):
             for lines in choices:
                 run = "".join(text[a:b] for a, b in lines)
-                if found := list(_unpack(run, np.concatenate([np.arange(a, b) for a, b in lines]))):
-                    yield from found
+                found = list(_unpack(run, np.concatenate([np.arange(a, b) for a, b in lines])))
+                yield from found
+                if found and not any(UNREADABLE.search(layer.text) for layer in found):
                     break
 
 
@@ -201,9 +220,6 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     while work:
         outer, outer_raw, origin = work.pop()
         for layer in _unwrap(outer, outer_raw):
-            if isinstance(layer, tuple):
-                more.add(("unread", *(origin.place(*layer) if origin else layer)))
-                continue
             if not layer.text:
                 continue
             if origin:
