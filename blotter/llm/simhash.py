@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.components import connected_components
+from blotter.llm.columns import fingerprint_pair, text_or_empty
+from blotter.operators.components import connected_components
 from blotter.session import store_table
 
 BITS = 64
@@ -54,16 +55,18 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(counts * 2 > last, bitorder="little").tobytes(), "little")
 
 
-def document_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``__print`` (the fingerprint's bits as a signed long) of every document."""
+def document_fingerprints(docs: DataFrame, shingle_words: int, *carried: str) -> DataFrame:
+    """``doc_id``, ``carried`` columns and ``__print`` (the fingerprint's bits as a signed long) of every document."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((simhash(x.as_py() or b"", shingle_words) for x in batch.column(1)), np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "__print"])
+            *kept, texts = batch.columns
+            found = np.fromiter((simhash(x.as_py() or b"", shingle_words) for x in texts), np.uint64)
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(found.view(np.int64))], [*names, "__print"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(prints, f"doc_id {kind}, __print long")
+    names = ["doc_id", *carried]
+    types = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in names)
+    return docs.select(*names, F.col("text").cast("binary")).mapInArrow(prints, f"{types}, __print long")
 
 
 def covering_masks(positions: list[int], radius: int) -> list[int]:
@@ -172,7 +175,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, cr
     ``doc_id`` takes no part in linking and gets the component of its fingerprint, if there is
     one. Rows that repeat a ``doc_id`` are all returned. An empty table gives an empty table.
     """
-    prints = store_table(document_fingerprints(docs, shingle_words), "fingerprints")
+    return _grouped(document_fingerprints(docs, shingle_words), radius, crowded).select(
+        "doc_id", F.lpad(F.lower(F.hex("__print")), 16, "0").alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(prints: DataFrame, radius: int, crowded: int = 4096) -> DataFrame:
+    """The rows of :func:`document_fingerprints` with their ``component_id``."""
+    prints = store_table(prints, "fingerprints")
     # One node per fingerprint, named by its smallest document; copies need no links.
     nodes = store_table(
         prints.where(F.col("doc_id").isNotNull()).groupBy("__print").agg(F.min("doc_id").alias("__node")),
@@ -184,16 +194,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, cr
     named = nodes.join(members.toDF("__node", "__smallest"), "__node", "left").select(
         "__print", F.coalesce("__smallest", "__node").alias("component_id")
     )
-    return prints.join(named, "__print", "left").select(
-        "doc_id", F.lpad(F.lower(F.hex("__print")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    return prints.join(named, "__print", "left")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their near-duplicate group, all columns kept.
+    """One row of each near-duplicate group, that with the smallest ``doc_id``, all columns kept.
 
-    Documents without a ``doc_id`` belong to no group and stay.
+    Rows are told apart by their id and text together. So rows that repeat an id with other texts are judged
+    each by its own text, and of rows that repeat both, one stays. Documents without a ``doc_id`` belong to
+    no group and stay.
     """
-    found = near_duplicates(docs, shingle_words, radius)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__copy"))
-    return docs.join(dropped, F.col("doc_id") == F.col("__copy"), "left_anti")
+    key = ["doc_id", "__text_a", "__text_b"]
+    columns = dict(zip(key[1:], fingerprint_pair(text_or_empty("text")), strict=True))
+    keyed = docs.withColumns(columns)
+    rows = _grouped(document_fingerprints(keyed, shingle_words, *key[1:]), radius).where(F.col("doc_id").isNotNull())
+    rows = rows.groupBy("component_id", *key).agg(F.count("*").alias("__rows"))
+    first = rows.groupBy(F.col("component_id").alias("__group")).agg(F.min(F.struct(*key)).alias("__first"))
+    judged = rows.join(first, F.col("component_id") == F.col("__group"))
+    stays = F.struct(*key) == F.col("__first")
+    judged = store_table(judged.select(*key, stays.alias("__stays"), "__rows").where("NOT __stays OR __rows > 1"), "copies")
+    kept = keyed.join(judged.where("NOT __stays"), key, "left_anti")
+    repeated = judged.where("__stays").select(*key)
+    if not repeated.isEmpty():
+        once = kept.join(repeated, key, "left_semi").dropDuplicates(key)
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
+    return kept.select(docs.columns)
