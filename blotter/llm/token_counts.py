@@ -26,9 +26,7 @@ from blotter.llm.byte_bpe import SPLIT_PATTERN
 from blotter.session import store_table
 
 #: Characters of text after which a chunk is closed.
-CHUNK_CHARACTERS = 2_000_000
-#: Pre-tokens that are tokenized at once.
-PIECES_AT_ONCE = 10_000
+CHUNK_CHARACTERS = 16_000_000
 #: Characters that every Unicode version since 6 puts in the same class, so that any regex library
 #: splits around them alike. Texts with others are split by the tokenizer itself, at a sixth of the speed.
 SETTLED = re.compile("[\x00-ͷ΄-ԧ‐-⁰₠-₹←-⏳ぁ-ゖ一-龥가-힣]*")
@@ -69,6 +67,16 @@ def _pre_tokens(definition: str) -> PreTokens:
     return PreTokens(definition)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as compressed bytes, all first bytes first, which suits small numbers."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    columns = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(columns.T).view("<i4").ravel()
+
+
 def _one_list(values: pa.Array) -> pa.ListArray:
     """A column with one row that holds all ``values``."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -82,12 +90,13 @@ def _frequency_chunks(docs: DataFrame, definition: str) -> DataFrame:
         find = _pre_tokens(definition).split
 
         def closed(ids: list, sizes: list, kinds: list, at: list, times: list, index: dict) -> pa.RecordBatch:
-            whole = lambda parts: pa.array(np.concatenate([np.empty(0, np.int32), *parts]))
-            columns = [pa.array(ids, id_arrow), pa.array(sizes, pa.int64()), pa.array(kinds, pa.int32())]
-            columns += [whole(at), whole(times), pa.array(list(index), pa.string())]
-            return pa.RecordBatch.from_arrays([_one_list(c) for c in columns], names)
+            lists = pa.array(ids, id_arrow), pa.array(sizes, pa.int64()), pa.array(kinds, pa.int32()), pa.array(list(index), pa.string())
+            # Places rise within a document, so the steps between them are small.
+            steps = np.diff(np.concatenate([[0], *at]))
+            packed = [pa.array([_packed(x)], pa.binary()) for x in (steps, np.concatenate([[0], *times])[1:])]
+            return pa.RecordBatch.from_arrays([*map(_one_list, lists), *packed], names)
 
-        names, id_arrow = ["doc_ids", "bytes", "kinds", "at", "times", "pieces"], None
+        names, id_arrow = ["doc_ids", "bytes", "kinds", "pieces", "steps", "times"], None
         held, index, characters = ([], [], [], [], []), {}, 0
         for batch in batches:
             id_arrow = batch.schema.field(0).type
@@ -96,7 +105,8 @@ def _frequency_chunks(docs: DataFrame, definition: str) -> DataFrame:
                 counts = Counter(find(text))
                 at = np.fromiter((index.setdefault(p, len(index)) for p in counts), np.int32, len(counts))
                 times = np.fromiter(counts.values(), np.int32, len(counts))
-                row = doc_id.as_py(), len(text.encode()), len(counts), at, times
+                order = np.argsort(at)
+                row = doc_id.as_py(), len(text.encode()), len(counts), at[order], times[order]
                 for column, value in zip(held, row, strict=True):
                     column.append(value)
                 characters += len(text)
@@ -106,21 +116,26 @@ def _frequency_chunks(docs: DataFrame, definition: str) -> DataFrame:
         if held[0]:
             yield closed(*held, index)
 
-    schema = f"doc_ids array<{id_type}>, bytes array<long>, kinds array<int>, at array<int>, times array<int>, pieces array<string>"
+    schema = f"doc_ids array<{id_type}>, bytes array<long>, kinds array<int>, pieces array<string>, steps binary, times binary"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _tokens_per_piece(pieces: DataFrame, definition: str) -> DataFrame:
-    """``piece`` and ``tokens`` of every row of ``pieces``."""
+def _tokens_per_place(listed: DataFrame, definition: str) -> DataFrame:
+    """``chunk`` and ``counted`` of every listed pre-token: its tokens, times 2^32, plus its place.
+
+    Equal ones arrive one after the other, so each is tokenized once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _pre_tokens(definition).tokens
         for batch in batches:
-            for start in range(0, batch.num_rows, PIECES_AT_ONCE):
-                part = batch.column(0).slice(start, PIECES_AT_ONCE)
-                yield pa.RecordBatch.from_arrays([part, pa.array(count(part.to_pylist()), pa.int32())], ["piece", "tokens"])
+            pieces = batch.column("piece").dictionary_encode()
+            tokens = np.array(count(pieces.dictionary.to_pylist()), np.int64)[pieces.indices.to_numpy()]
+            counted = pa.array((tokens << 32) + batch.column("place").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("chunk"), counted], ["chunk", "counted"])
 
-    return pieces.mapInArrow(run, "piece string, tokens int")
+    sorted_pieces = listed.select("chunk", "place", "piece").repartition("piece").sortWithinPartitions("piece")
+    return sorted_pieces.mapInArrow(run, "chunk long, counted long")
 
 
 def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
@@ -135,24 +150,25 @@ def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
     chunks = _frequency_chunks(docs, definition).withColumn("chunk", F.monotonically_increasing_id())
     chunks = store_table(chunks, "pre-token-frequencies")
     listed = chunks.select("chunk", F.posexplode("pieces").alias("place", "piece"))
-    tokens = _tokens_per_piece(listed.select("piece").distinct(), definition)
-    counted = listed.join(tokens, "piece").groupBy("chunk").agg(F.collect_list(F.struct("place", "tokens")).alias("counts"))
+    counted = _tokens_per_place(listed, definition).groupBy("chunk").agg(F.collect_list("counted").alias("counts"))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, sizes, kinds, at, times, counts = (batch.column(i)[row].values for i in range(6))
+                ids, sizes, kinds, counts = (batch.column(i)[row].values for i in range(4))
+                kinds = kinds.to_numpy()
+                steps, times = (_unpacked(batch.column(i)[row].as_py(), kinds.sum()) for i in (4, 5))
                 per_piece = np.zeros(0 if counts is None else len(counts), np.int64)
                 if counts is not None:
-                    place, tokens = counts.flatten()
-                    per_piece[place.to_numpy()] = tokens.to_numpy()
-                sums = np.cumsum(np.append(0, per_piece[at.to_numpy()] * times.to_numpy()))
-                ends = np.cumsum(np.append(0, kinds.to_numpy()))
+                    counts = counts.to_numpy()
+                    per_piece[counts & 0xFFFFFFFF] = counts >> 32
+                sums = np.cumsum(np.append(0, per_piece[np.cumsum(steps)] * times))
+                ends = np.cumsum(np.append(0, kinds))
                 yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(np.diff(sums[ends]))], ["doc_id", "n_bytes", "n_tokens"])
 
     return (
         chunks.drop("pieces")
         .join(counted, "chunk", "left")
-        .select("doc_ids", "bytes", "kinds", "at", "times", "counts")
+        .select("doc_ids", "bytes", "kinds", "counts", "steps", "times")
         .mapInArrow(total, f"doc_id {id_type}, n_bytes long, n_tokens long")
     )
