@@ -26,10 +26,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    """A stored table, with the columns and types of ``schema`` if given; a column that it lacks is an error."""
+    stored = spark.read.parquet(table_path(folder, name))
+    if schema is None:
+        return stored
+    if missing := [c for c in schema.names if c not in stored.columns]:
+        raise ValueError(f"Table {name} lacks columns: {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def read_incidents(spark: SparkSession, folder: str) -> DataFrame:

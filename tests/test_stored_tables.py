@@ -51,3 +51,10 @@ def test_loading_twice_leaves_one_table(spark, data_root):
     stored = read_current(spark, table_folder(spark, folder, "loaded_incidents"))
     contents = [r.content for r in read_export_files(spark, folder).select("content").collect()]
     assert normalized(spark_rows(stored)) == normalized(brute_force_parse(contents))
+
+
+def test_a_missing_column_is_named(spark, data_root, scratch):
+    raw = read_incidents(spark, os.path.join(data_root, "sf0.001"))
+    raw.drop("zip_code", "pra").write.parquet(f"{scratch}/incident_reports.parquet")
+    with pytest.raises(ValueError, match="zip_code, pra"):
+        read_incidents(spark, scratch)
