@@ -6,12 +6,19 @@ the pointwise mutual information of term and entity over the whole corpus, as a
 is to be known about the entity (its own information content). A term that reaches
 ``max_disclosure`` is as good as the entity itself and is generalised wherever it stands.
 
+Most values stand in one text only, which proves nothing about any single pair. A term is therefore
+also weighed by how much it tells about a protected value being on its line, whichever value that is:
+the name of someone who gives another address each time is found so. The share of the term's documents
+enters with its lower confidence bound, so a rare word that once stood beside an address is not.
+
 All of it is Spark expressions, aggregations and joins. Terms and entities are counted first. Pairs
 whose own counts rule out a high share, as with all common words, are never aggregated.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +39,10 @@ KINDS = [*PATTERNS, "term"]
 _SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 TERM = r"[\p{L}\p{N}]{3,}"
+#: Stands for each character of an entity in ``__rest``. Unicode reserves it for such internal use.
+COVER = "\uffff"
+#: Standard deviations of the lower confidence bound: 95 % one-sided.
+CONFIDENCE = 1.645
 #: Largest number of counted terms or entities that is broadcast (16 bytes each); more are joined by a shuffle.
 BROADCAST_COUNTS = 1_000_000
 
@@ -88,7 +99,7 @@ def _located(text: Column, pattern: str, kind: str, accept=lambda value: F.lit(T
 def find_entities(docs: DataFrame) -> DataFrame:
     """Personal data by its form: ``doc_id``, ``__text_hash``, ``entities`` and ``__rest``.
 
-    ``__rest`` is the text with spaces in place of the entities, so all else keeps its place.
+    ``__rest`` is the text with :data:`COVER` in place of the entities, so all else keeps its place.
     ``__row`` numbers the rows once the result is stored.
     """
     text = F.col("__text")
@@ -105,7 +116,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
         return F.when(span["end"] <= seen["at"], seen).otherwise(
             F.struct(
                 span["end"].alias("at"),
-                F.concat(seen["text"], between, F.repeat(F.lit(" "), span["end"] - start)).alias("text"),
+                F.concat(seen["text"], between, F.repeat(F.lit(COVER), span["end"] - start)).alias("text"),
             )
         )
 
@@ -124,22 +135,17 @@ def find_entities(docs: DataFrame) -> DataFrame:
     )
 
 
-def _terms() -> Column:
-    """The distinct terms of a row's ``__rest``."""
-    return F.array_distinct(F.transform(F.regexp_extract_all("__rest", F.lit(TERM), F.lit(0)), F.lower))
+def _terms(text: Column | str = "__rest") -> Column:
+    """The distinct terms of a text."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
 def _small(counts: DataFrame) -> DataFrame:
     return F.broadcast(counts) if counts.count() <= BROADCAST_COUNTS else counts
 
 
-def disclosing_terms(found: DataFrame, max_disclosure: float = 0.8, min_contexts: int = 3) -> DataFrame:
-    """``entity``, ``__term`` (the term's hash) and ``disclosure``: the terms that give an entity away.
-
-    ``found`` is the stored result of :func:`find_entities`. Term and entity count as seen together
-    if one document holds both, however far apart. Pairs seen in fewer than ``min_contexts``
-    different texts are left alone, since copies of one text prove nothing.
-    """
+def _texts_and_terms(found: DataFrame, min_contexts: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts with entities and their number of copies, and each term's number of documents."""
     # Copies of a text hold the same pairs, so each text is paired once and counts for all its copies.
     texts = store_table(
         found.where(F.size("entities") > 0)
@@ -147,6 +153,49 @@ def disclosing_terms(found: DataFrame, max_disclosure: float = 0.8, min_contexts
         .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("__rest").alias("__rest")),
         "texts-with-entities",
     )
+    with_term = store_table(
+        found.select(F.explode(_terms()).alias("__word"))
+        .groupBy(F.xxhash64("__word").alias("__term"))
+        .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term") >= min_contexts),
+        "term-counts",
+    )
+    return texts, with_term
+
+
+def terms_beside_entities(
+    texts: DataFrame, with_term: DataFrame, documents: int, max_disclosure: float, min_contexts: int
+) -> DataFrame:
+    """``__term`` and ``disclosure``: the terms that tell that a protected value is on their line."""
+    lines = F.filter(F.split("__rest", "\n", -1), lambda line: line.contains(COVER))
+    beside = (
+        texts.select("copies", F.explode(_terms(F.array_join(lines, "\n"))).alias("__word"))
+        .groupBy(F.xxhash64("__word").alias("__term"))
+        .agg(F.sum("copies").alias("beside"), F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= min_contexts)
+    )
+    share, n, z = F.col("beside") / F.col("with_term"), F.col("contexts"), CONFIDENCE
+    # Wilson's bound. Copies of a text add no confidence, so only different texts count as trials.
+    spread = z * F.sqrt(F.greatest(F.lit(0.0), share * (1 - share)) / n + z * z / (4 * n * n))
+    bound = (share + z * z / (2 * n) - spread) / (1 + z * z / n)
+    with_entity = texts.agg(F.sum("copies")).first()[0] or 0
+    known = math.log2(documents / with_entity) if with_entity else 0.0
+    disclosure = 1 + F.log2(bound) / known if known else F.lit(0.0)
+    return (
+        beside.join(_small(with_term), "__term")
+        .select("__term", disclosure.alias("disclosure"))
+        .where(F.col("disclosure") >= max_disclosure)
+    )
+
+
+def disclosing_terms(
+    texts: DataFrame, with_term: DataFrame, documents: int, max_disclosure: float, min_contexts: int
+) -> DataFrame:
+    """``entity``, ``__term`` (the term's hash) and ``disclosure``: the terms that give an entity away.
+
+    Term and entity count as seen together if one document holds both, however far apart. Pairs seen in
+    fewer than ``min_contexts`` different texts are left alone, since copies of one text prove nothing.
+    """
     entities = F.array_distinct(F.transform("entities", lambda s: F.xxhash64(s["kind"], s["value"])))
     with_entity = store_table(
         texts.select("copies", F.explode(entities).alias("entity"))
@@ -156,15 +205,7 @@ def disclosing_terms(found: DataFrame, max_disclosure: float = 0.8, min_contexts
         .drop("contexts"),
         "entity-counts",
     )
-    # A pair is in no more texts than its term.
-    with_term = store_table(
-        found.select(F.explode(_terms()).alias("__word"))
-        .groupBy(F.xxhash64("__word").alias("__term"))
-        .agg(F.count("*").alias("with_term"))
-        .where(F.col("with_term") >= min_contexts),
-        "term-counts",
-    )
-    known = F.log2(F.lit(found.count()) / F.col("with_entity"))
+    known = F.log2(F.lit(documents) / F.col("with_entity"))
 
     def disclosure(both: str) -> Column:
         told = known + F.log2(F.least(F.lit(1.0), F.col(both) / F.col("with_term")))
@@ -195,9 +236,9 @@ def personal_data(docs: DataFrame, max_disclosure: float = 0.8, min_contexts: in
     lack one, are all returned.
     """
     found = store_table(find_entities(docs), "entities")
-    telling = store_table(
-        disclosing_terms(found, max_disclosure, min_contexts).select("__term").distinct(), "disclosing-terms"
-    )
+    evidence = (*_texts_and_terms(found, min_contexts), found.count(), max_disclosure, min_contexts)
+    of_one = disclosing_terms(*evidence).select("__term")
+    telling = store_table(of_one.union(terms_beside_entities(*evidence).select("__term")).distinct(), "disclosing-terms")
     held = (
         found.select("__row", F.explode(_terms()).alias("__word"))
         .withColumn("__term", F.xxhash64("__word"))

@@ -2,9 +2,11 @@
 
 import base64
 import gzip
+import math
 import os
 import random
 import re
+from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
@@ -150,6 +152,17 @@ def test_disclosing_terms_anywhere_in_any_document(spark):
     assert "kim" not in found[0]
 
 
+def test_names_beside_addresses_that_each_stand_in_one_text(spark):
+    # The name and all addresses are made up for the test.
+    texts = {i: f"some text\nMail zorblax at box{i}@mail{i}.example.org\nrare{i % 5} common words" for i in range(4)}
+    texts |= {i: f"rare{i % 5} common words at some mail" for i in range(4, 300)}
+    # Once beside an address and twice elsewhere: an ordinary rare word.
+    texts |= {300: "quark at other@mail.example.org", 301: "quark", 302: "a quark"}
+    spans = personal_data(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    terms = {(r.doc_id, texts[r.doc_id][s.start : s.end]) for r in spans for s in r.spans if s.kind == "term"}
+    assert terms == {(i, "zorblax") for i in range(4)}
+
+
 def test_statistics_by_hand(spark, odd_docs):
     text = "a b c d e f\na b c d e x\na b c d e f #1!"
     row = with_text_statistics(spark.createDataFrame([(text,)], "text string")).first()
@@ -221,13 +234,66 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
 
 def test_documents_shorter_than_a_benchmark_item():
     words = [f"w{i}" for i in range(39)]
-    items = Benchmark([" ".join(words), " ".join(f"v{i}" for i in range(60)), "one two", ""])
+    items = Benchmark([" ".join(words), " ".join(f"v{i}" for i in range(60)), "one two", ""], 4, ())
     find = lambda part: items.find(hash_words(words_of(" ".join(part))))
     ((item, start, end, similarity),) = find(words[:-1])
     assert (item, start, end) == (0, 0, 38) and abs(similarity - 34 / 35) < 1e-9
     assert find(words[4:]) and not find(words[:30]) and not find(words[:3]) and not find([])
 
 
+def passages_by_hand(texts, items):
+    """``{(document, item): similarity}`` from every window of every text, over shingles as plain words."""
+    shingles = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    counts = {i: Counter(shingles(text.split())) for i, text in items.items()}
+    weight = lambda s, item: math.log(1 + len(items) / (sum(s in c for c in counts.values()) if s in counts[item] else 1))
+    found = {}
+    for doc, text in texts.items():
+        words = text.split()
+        for item, own in counts.items():
+            length = len(items[item].split())
+            for start in range(max(1, len(words) - length + 1)):
+                window = shingles(words[start : start + length])
+                common = [at for at, shingle in enumerate(window) if shingle in own]
+                part = Counter(window[common[0] : common[-1] + 1]) if common else Counter()
+                both, either = (sum(n * weight(s, item) for s, n in c.items()) for c in (part & own, part | own))
+                if both >= 0.8 * either:
+                    found[doc, item] = max(found.get((doc, item), 0), round(both / either, 9))
+    return found
+
+
+def test_benchmark_passages_by_brute_force_and_in_any_blocks(spark):
+    pick = random.Random(5)
+    words = lambda n: [f"w{pick.randint(0, 9999)}" for _ in range(n)]
+    common = words(12)  # A phrase that many items share.
+    items = {i: " ".join(words(15) + common * (i % 2) + words(15)) for i in range(30)}
+    texts = {}
+    for i in range(90):
+        passage = items[i % 30].split()
+        if i % 3 == 1:
+            passage[pick.randrange(len(passage))] = "changed"
+        if i % 3 == 2:
+            passage = passage[pick.randint(0, 2) : -2]
+        texts[i] = " ".join(words(pick.randint(0, 50)) + passage + words(pick.randint(0, 50)))
+    texts |= {100 + i: " ".join(words(40) + common + words(9)) for i in range(20)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    expected = passages_by_hand(texts, items)
+    assert 60 < len(expected) < 90 and not any(doc >= 100 for doc, _ in expected)
+    for block_items in (1000, 7):
+        found = find_contamination(docs, benchmark, block_items).collect()
+        assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark, 7).collect()} == {*texts} - {doc for doc, _ in expected}
+
+
+def test_cut_passage_inside_a_longer_text():
+    item = [f"w{i}" for i in range(40)]
+    around = [f"v{i}" for i in range(50)]
+    index = Benchmark([" ".join(item)], 1, ())
+    ((_, start, end, similarity),) = index.find(hash_words(words_of(" ".join(around + item[:35] + around))))
+    assert (start, end) == (50, 85) and abs(similarity - 31 / 36) < 1e-9
+    assert not index.find(hash_words(words_of(" ".join(around + item[:30] + around))))
+
+
 def test_revisits(spark):
     record = lambda i, kind, url, at, digest, **headers: (i, kind, url, at, digest, headers)
     rows = [
