@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.expressions import day_number
 from blotter.operators.long_series import sliding_sum
-from blotter.plans.analysis import cleared_durations, major_class_rows
+from blotter.operators.selection import exact_leaders, exact_quantiles
+from blotter.plans.analysis import TOP_K, cleared_durations, major_class_rows
 from blotter.plans.cleansing import clean_incidents
 from blotter.session import table_folder
 from blotter.sources.tables import read_incidents, replace_table
@@ -97,3 +98,47 @@ def moving_duration_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_directory(spark: SparkSession, folder: str) -> DataFrame:
     return places(read_incidents(spark, folder))
+
+
+def report_delay_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of the seconds from occurrence to report, per offense text.
+
+    Reports without an occurrence time are left out. Delays take nearly as many values as there are
+    reports, so they are selected by narrowing ranges.
+    """
+    delay = _clock_seconds("report_date_time") - _clock_seconds("occurred_date_time")
+    delays = read_incidents(spark, folder).select("highest_offense_description", delay.alias("delay"))
+    quartiles = {"q25_seconds": 0.25, "q50_seconds": 0.5, "q75_seconds": 0.75}
+    return exact_quantiles(delays, ["highest_offense_description"], "delay", quartiles, "reports")
+
+
+def _clock_seconds(time: str) -> Column:
+    """Whole seconds since 1970 by the wall clock, whatever the session's time zone."""
+    day = day_number(F.col(time).cast("date")).cast("long")
+    return day * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def busiest_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 addresses with the most reports, found without grouping all addresses."""
+    return exact_leaders(read_incidents(spark, folder), "address", TOP_K, "reports")
+
+
+REPORT_DELAY_QUARTILES_SQL = """
+SELECT highest_offense_description, count(*) AS reports,
+       quantile_cont(delay, 0.25) AS q25_seconds,
+       quantile_cont(delay, 0.5) AS q50_seconds,
+       quantile_cont(delay, 0.75) AS q75_seconds
+FROM (SELECT highest_offense_description, date_diff('second', occurred_date_time, report_date_time)::DOUBLE AS delay
+      FROM incident_reports)
+WHERE delay IS NOT NULL
+GROUP BY highest_offense_description
+"""
+
+BUSIEST_ADDRESSES_SQL = """
+SELECT address, count(*) AS reports
+FROM incident_reports
+WHERE address IS NOT NULL
+GROUP BY address
+ORDER BY reports DESC, address
+LIMIT 25
+"""
