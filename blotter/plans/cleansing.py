@@ -26,6 +26,7 @@ from blotter.operators.fill import fill_from_peers, group_median_date, impute_fr
 from blotter.operators.joins import DEFAULT_POLICY, JoinPolicy
 from blotter.schema import CLEAN_COLUMNS, INCIDENTS_TABLE, NO_CATEGORY, RAW_COLUMNS, UNKNOWN_LOCATION
 from blotter.session import store_table, table_folder
+from blotter.sources.bucketed import fill_within_buckets, store_by_key
 from blotter.sources.tables import read_incidents, replace_table, table_path
 
 CLEAN_VIEW = "incidents_clean"
@@ -157,6 +158,15 @@ def zip_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(repaired, table_folder(spark, folder, "repaired_incidents"))
 
 
+def zip_backfill_by_address(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`zip_backfill`, from a copy of the raw table stored in buckets of addresses.
+
+    For tables with too many addresses to broadcast their zips: the repair itself then shuffles no report.
+    """
+    stored, buckets = store_by_key(read_incidents(spark, folder), "address", "incident_number")
+    return fill_within_buckets(stored, "address", "zip_code", buckets)
+
+
 def group_median_clearance_date(spark: SparkSession, folder: str) -> DataFrame:
     """Median clearance date per report year, report month and offense code."""
     # The zip backfill changes nothing that medians are made of.
