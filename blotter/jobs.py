@@ -9,11 +9,12 @@ rows. Jobs that store tables or run streams write under the session's checkpoint
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.plans import analysis as A
 from blotter.plans import clearance, hotspots
 from blotter.plans.cleansing import clean_incidents, cleanse
-from blotter.schema import EXPORT_TABLE, INCIDENTS_TABLE
+from blotter.schema import EXPORT_TABLE, INCIDENTS_TABLE, UNKNOWN_LOCATION
 from blotter.sources.tables import read_incidents, table_path
 from blotter.streaming import export_ingest, running_counts
 
@@ -149,7 +150,9 @@ def clearance_lag_by_sector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clearance_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    return clearance.clearance_prediction(cleanse(read_incidents(spark, folder), extra=["highest_offense_code"]))
+    # No imputed date or donated zip takes part, so the raw rows serve without the repairs.
+    rows = read_incidents(spark, folder).where(F.col("occurred_date_time").isNotNull())
+    return clearance.clearance_prediction(rows.fillna({"location_type": UNKNOWN_LOCATION}))
 
 
 def hotspot_grid(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.expressions import days_between, is_cleared
 from blotter.operators.spread import spread_summary
 from blotter.plans.analysis import cleared_durations, major_class_rows
+from blotter.session import store_table
 
 #: Reports younger than this, counted from the latest one, are predicted; older ones teach.
 RECENT_DAYS = 365
@@ -66,10 +67,13 @@ def clearance_prediction(clean: DataFrame) -> DataFrame:
         (days_between("report_date", latest) < RECENT_DAYS).alias("_recent"),
     )
     known = rows.where(~F.col("_recent"))
-    counts = known.groupBy("highest_offense_code", "location_type").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if("cleared").alias("_k")
+    counts = store_table(
+        known.groupBy("highest_offense_code", "location_type").agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if("cleared").alias("_k")
+        ),
+        "clearance-counts",
     )
-    overall = known.agg(F.avg(F.col("cleared").cast("int"))).scalar()
+    overall = counts.agg(F.sum("_k") / F.sum("_n")).scalar()
 
     def leaning(parent, prior):
         return (F.col("_k") + prior * parent) / (F.col("_n") + prior)

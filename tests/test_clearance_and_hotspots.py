@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from blotter import jobs
-from blotter.plans import cleansing
+from blotter.plans import clearance, cleansing
 from blotter.sources.tables import read_incidents
 
 
@@ -76,7 +76,9 @@ def test_sector_lags_cover_all_cleared_rows(spark, folder):
 def test_prediction_is_no_worse_than_the_rate_of_the_code(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = jobs.clearance_prediction(spark, folder).collect()
-    clean = cleansing.cleanse(read_incidents(spark, folder), extra=["highest_offense_code"]).collect()
+    cleansed = cleansing.cleanse(read_incidents(spark, folder), extra=["highest_offense_code"])
+    assert sorted(rows) == sorted(clearance.clearance_prediction(cleansed).collect())
+    clean = cleansed.collect()
     latest = max(r.report_date for r in clean)
     old = [r for r in clean if (latest - r.report_date).days >= 365]
     recent = [r for r in clean if (latest - r.report_date).days < 365]
