@@ -19,7 +19,8 @@ def near_pairs(points: DataFrame, keys: list[str], reach: dict[str, int], rows_p
     ``points`` is distinct in keys and axes together, which are numbers without NULLs. The result has all
     columns of both points, prefixed ``a_`` and ``b_``. Points meet in the cells of a grid as wide as the
     reach: each stays in its own and is copied into half of the cells around it, so no pair comes twice.
-    A cell with many points is split over several tasks, which all get the copies.
+    A cell with many points is split over several tasks, which all get the copies. Both sides are shuffled:
+    Spark's size estimate leaves the copies out, so it would broadcast far more than it expects to.
     """
     cells = [f"_cell_{axis}" for axis in reach]
     placed = points.select("*", *(F.floor(F.col(axis) / width).alias(c) for (axis, width), c in zip(reach.items(), cells)))
@@ -45,4 +46,4 @@ def near_pairs(points: DataFrame, keys: list[str], reach: dict[str, int], rows_p
     for axis, width in reach.items():
         close &= F.abs(F.col(f"a.{axis}") - F.col(f"b.{axis}")) <= width
     named = [F.col(f"{name}.{c}").alias(f"{name}_{c}") for name in "ab" for c in points.columns]
-    return left.join(right, [*keys, *cells, "_piece"]).where(close).select(*named)
+    return left.join(right.hint("merge"), [*keys, *cells, "_piece"]).where(close).select(*named)

@@ -69,7 +69,7 @@ def near_repeat_pairs(raw: DataFrame) -> DataFrame:
 
     per_day = points.groupBy(category, "day").agg(F.sum("n").alias("n"))
     later = per_day.select(category, F.col("n").alias("m"), F.explode(F.sequence(F.lit(1), F.lit(DAYS[-1]))).alias("gap"), (F.col("day") - F.col("gap")).alias("day"))
-    between = per_day.join(later, [category, "day"]).select(category, _band(F.col("gap"), DAYS).alias("max_days"), (F.col("n") * F.col("m")).alias("pairs"))
+    between = per_day.join(later.hint("merge"), [category, "day"]).select(category, _band(F.col("gap"), DAYS).alias("max_days"), (F.col("n") * F.col("m")).alias("pairs"))
     between = between.unionByName(per_day.select(category, F.lit(DAYS[0]).alias("max_days"), same.alias("pairs")))
     between = between.groupBy(category, "max_days").agg(F.sum("pairs").alias("_any_distance"))
 

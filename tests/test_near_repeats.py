@@ -1,6 +1,7 @@
 """Near repeats against every two events, also with split grid cells."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from blotter.operators.neighbours import near_pairs
 from blotter.plans.near_repeats import NEAR_REPEAT_PAIRS_SQL, located_events, near_repeat_pairs_of, near_repeat_series_of
 from blotter.sources.tables import read_incidents
 from oracle import assert_same_rows
+from test_plans import plan_text
 
 
 @pytest.fixture(params=["odd", "sf0.001"])
@@ -33,6 +35,12 @@ def test_every_near_pair_once(spark, rows_per_task):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_copied_points_are_never_broadcast(spark):
+    points = spark.range(50).select(F.lit("a").alias("k"), F.col("id").alias("x"), F.col("id").alias("t"))
+    joins = re.findall(r"\w+Join", plan_text(near_pairs(points, ["k"], {"x": 3, "t": 2})))
+    assert joins[0] == "SortMergeJoin"
+
+
 def test_series_are_the_linked_groups(spark, folder):
     events = [tuple(r) for r in located_events(read_incidents(spark, folder)).collect()]
     by_class = {}
