@@ -92,16 +92,17 @@ def near_repeat_series(raw: DataFrame) -> DataFrame:
     category = "category_description"
     events = store_table(located_events(raw), "located-events")
     points = store_table(_points(events).withColumn("id", F.monotonically_increasing_id()), "events-per-place-and-day")
-    links = near_pairs(points, [category], {"x": SERIES_REACH, "y": SERIES_REACH, "day": SERIES_DAYS})
+    links = near_pairs(points.drop("n"), [category], {"x": SERIES_REACH, "y": SERIES_REACH, "day": SERIES_DAYS})
     members = connected_components(links.where(_distance() <= SERIES_REACH).select("a_id", "b_id"))
-    series = points.join(members.toDF("id", "series_id"), "id", "left").where("series_id IS NOT NULL OR n > 1")
+    series = points.join(members.toDF("id", "series_id").hint("merge"), "id", "left").where("series_id IS NOT NULL OR n > 1")
     series = store_table(series.withColumn("series_id", F.coalesce("series_id", "id")), "points-of-series")
     day = lambda d: F.date_add(F.lit("1970-01-01").cast("date"), d.cast("int"))
     about = series.groupBy("series_id").agg(
         F.sum("n").alias("events"), day(F.min("day")).alias("first_date"), day(F.max("day")).alias("last_date")
     )
     keyed = events.select("*", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"), day_number("occurred_date").alias("day"))
-    found = keyed.join(series.drop("n", "id"), [category, "x", "y", "day"]).join(about, "series_id")
+    # Points grow with the reports, and their stored size tells little of their size in memory: never broadcast.
+    found = keyed.join(series.drop("n", "id").hint("merge"), [category, "x", "y", "day"]).join(about.hint("merge"), "series_id")
     return found.select(*EVENT, "series_id", "events", "first_date", "last_date")
 
 

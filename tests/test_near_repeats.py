@@ -70,3 +70,7 @@ def test_series_are_the_linked_groups(spark, folder):
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in connected_components(edges).collect()} == {0}
+
+
+def test_points_of_series_are_never_broadcast(spark, data_root):
+    assert "BroadcastHashJoin" not in plan_text(near_repeat_series_of(spark, os.path.join(data_root, "sf0.001")))
