@@ -5,16 +5,19 @@ merge waits in the bucket of its rank. Two levels of bitmaps say which buckets h
 the next rank is the first set bit of the first non-empty block. A merge changes its neighbours'
 pairs; their old entries stay in the queue and are skipped when they come up. The work is close to
 linear in the number of bytes, so a pre-token of a million characters is encoded like any other, and
-the new pre-tokens of many texts go through one queue together.
+the new pre-tokens of many texts go through one queue together. Short ones, which are by far the most,
+need no queue: they are the rows of a matrix, and each step merges one pair in every row.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,12 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: The same for ASCII text, where the standard library's patterns are faster.
+ASCII_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
+)
+#: Pre-tokens of at most so many bytes are merged without a queue, so many at once.
+SHORT_BYTES, SHORT_AT_ONCE = 32, 2000
 #: The lower bitmap level has blocks of 256 ranks.
 BLOCK_BITS, BLOCK_MASK = 8, 255
 #: Texts are encoded together until they have so many characters.
@@ -44,7 +53,7 @@ class Vocabulary:
         self.remembered = remembered
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_any, self._split_ascii = regex.compile(SPLIT_PATTERN).findall, re.compile(ASCII_PATTERN).findall
         self._byte_ids = np.array([ranks.get(bytes([value]), 0) for value in range(256)])
         # The rank of each two bytes, or -1.
         self._byte_pairs = np.full(1 << 16, -1, np.int32)
@@ -52,12 +61,28 @@ class Vocabulary:
             if len(token) == 2:
                 self._byte_pairs[token[0] << 8 | token[1]] = rank
 
+        # Tokens by number for merging in a matrix: the rank, or a number above all ranks for a byte without one.
+        top = max(self.tokens, default=0) + 1
+        numbers = {bytes([value]): top + value for value in range(256)} | ranks
+        self._none = top + 256
+        self._byte_numbers = np.array([numbers[bytes([value])] for value in range(256)])
+        splits = sorted(
+            (numbers[token[:at]] << 32 | numbers[token[at:]], rank)
+            for token, rank in ranks.items()
+            for at in range(1, len(token))
+            if token[:at] in numbers and token[at:] in numbers
+        )
+        self._pairs, self._pairs_merged = np.array([*splits, (1 << 62, 0)]).T.copy()
+
     @classmethod
     def parse(cls, rank_file: bytes) -> Vocabulary:
         """Read a rank file: a base64 token and its rank on each line."""
         pairs = (line.split() for line in rank_file.splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
+    def _split(self, text: str) -> list[str]:
+        return self._split_ascii(text) if text.isascii() else self._split_any(text)
+
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers.
 
@@ -80,13 +105,18 @@ class Vocabulary:
         fresh = set().union(*group) - known.keys()
         for piece in fresh & older.keys():
             known[piece] = older[piece]
-        merged = []
+        short, merged = [], []
         for piece in fresh - older.keys():
-            rank = self.ranks.get(piece.encode())
-            if rank is None:
-                merged.append(piece)
-            else:
+            data = piece.encode()
+            rank = self.ranks.get(data)
+            if rank is not None:
                 known[piece] = rank.to_bytes(4, "little")
+            else:
+                (short if len(data) <= SHORT_BYTES else merged).append(piece)
+        short.sort(key=len)
+        for at in range(0, len(short), SHORT_AT_ONCE):
+            part = short[at : at + SHORT_AT_ONCE]
+            known.update(zip(part, self.merge_short([piece.encode() for piece in part])))
         known.update(zip(merged, self.merge([piece.encode() for piece in merged])))
         encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in group]
         for piece in merged:
@@ -97,6 +127,45 @@ class Vocabulary:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+    def merge_short(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The same ids as :meth:`merge` gives, for pre-tokens of few bytes: one row of a matrix for each.
+
+        Every step merges the lowest, leftmost pair of all rows at once.
+        """
+        if not pieces:
+            return
+        none, lengths = self._none, np.fromiter(map(len, pieces), np.int64, len(pieces))
+        column = np.arange(lengths.max() + 1)  # the last column stays free
+        filled = column < lengths[:, None]
+        merged = np.full(filled.shape, none, np.int64)
+        merged[filled] = self._byte_numbers[np.frombuffer(b"".join(pieces), np.uint8)]
+        rows, tokens, pairs = np.arange(len(pieces)), merged, np.full(filled.shape, none, np.int64)
+        pairs[:, :-1] = self._pair_ranks(tokens[:, :-1], tokens[:, 1:])
+        while True:
+            at = pairs.argmin(1)
+            lowest = pairs[np.arange(len(rows)), at]
+            going = lowest < none
+            merged[rows[~going]] = tokens[~going]
+            rows, tokens, pairs, at, lowest = rows[going], tokens[going], pairs[going], at[going], lowest[going]
+            if not len(rows):
+                break
+            each, inner = np.arange(len(rows)), np.flatnonzero(at)
+            tokens = np.take_along_axis(tokens, np.minimum(column + (column > at[:, None]), column[-1]), 1)
+            pairs = np.take_along_axis(pairs, np.minimum(column + (column >= at[:, None]), column[-1]), 1)
+            tokens[each, at] = lowest
+            pairs[each, at] = self._pair_ranks(lowest, tokens[each, at + 1])
+            pairs[inner, at[inner] - 1] = self._pair_ranks(tokens[inner, at[inner] - 1], lowest[inner])
+        filled = merged < none
+        numbers = merged[filled]
+        ids = np.where(numbers < none - 256, numbers, 0).astype("<u4").tobytes()
+        yield from (ids[a:b] for a, b in pairwise([0, *(4 * filled.sum(1).cumsum()).tolist()]))
+
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each two neighbouring tokens, or a number above all ranks."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self._pairs, wanted)
+        return np.where(self._pairs[at] == wanted, self._pairs_merged[at], self._none)
+
     def merge(self, pieces: list[bytes]) -> Iterator[bytes]:
         """Merge the bytes of each pre-token, lowest rank first and leftmost first within a rank.
 

@@ -10,6 +10,7 @@ from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -38,6 +39,20 @@ def test_bpe_matches_the_reference_encoder():
     assert own.decode(long) == b"ab" * 50_000
 
 
+def test_short_pre_tokens_merge_as_in_the_queue():
+    pick = random.Random(5)
+    # Made-up ranks: the bytes a, b and d have none of their own.
+    vocabulary = byte_bpe.Vocabulary({b"ab": 0, b"c": 3, b"abc": 1, b"bc": 2, b"aa": 5, b"aaab": 6})
+    pieces = [bytes(pick.choices(b"abcd", k=pick.randint(1, 12))) for _ in range(3000)]
+    assert list(vocabulary.merge_short(pieces)) == list(vocabulary.merge(pieces))
+
+
+def test_ascii_text_splits_like_any_other():
+    pick, signs = random.Random(6), [*map(chr, range(128)), *"   ''\n\n\tsdtrevm  aZ09" * 3]
+    texts = ["".join(pick.choices(signs, k=12)) for _ in range(20_000)]
+    assert all(re.findall(byte_bpe.ASCII_PATTERN, text) == regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in texts)
+
+
 def test_bpe_of_odd_rows(odd_docs, no_docs):
     assert all(r.round_trip for r in verified_tokens(odd_docs, rank_file()).collect())
     assert verified_tokens(no_docs, rank_file()).count() == 0
