@@ -6,7 +6,7 @@ the next rank is the first set bit of the first non-empty block. A merge changes
 pairs; their old entries stay in the queue and are skipped when they come up. The work is close to
 linear in the number of bytes, so a pre-token of a million characters is encoded like any other, and
 the new pre-tokens of many texts go through one queue together. Short ones, which are by far the most,
-need no queue: they are the rows of a matrix, and each step merges one pair in every row.
+need no queue: they are the columns of a matrix, and each step merges one pair in every column.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import filterfalse, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: The same for ASCII text, where the standard library's patterns are faster.
+#: The same for ASCII text, where the standard library's patterns are faster. Most pre-tokens are words, so these come first.
 ASCII_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
+    r""" ?[A-Za-z]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 )
 #: Pre-tokens of at most so many bytes are merged without a queue, so many at once.
 SHORT_BYTES, SHORT_AT_ONCE = 32, 2000
@@ -43,6 +44,19 @@ GROUP_CHARACTERS = 200_000
 ROWS_AT_ONCE = 1000
 
 
+def basic_plane_pattern() -> str:
+    """``SPLIT_PATTERN`` for text below U+10000, with listed characters as the standard library has no properties."""
+    characters = "".join(map(chr, range(0x10000)))
+
+    def listed(kind: str) -> str:
+        runs = regex.findall(f"{kind}+", characters)
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+    letter, number, space = map(listed, (r"\p{L}", r"\p{N}", r"\s"))
+    other = rf" ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+    return rf" ?[{letter}]+| ?[{number}]+|'(?:s|t|re|ve|m|ll|d)|{other}"
+
+
 class Vocabulary:
     """Merge ranks with an encoder that remembers about ``remembered`` pre-tokens."""
 
@@ -54,6 +68,7 @@ class Vocabulary:
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._split_any, self._split_ascii = regex.compile(SPLIT_PATTERN).findall, re.compile(ASCII_PATTERN).findall
+        self._split_basic = re.compile(basic_plane_pattern()).findall
         self._byte_ids = np.array([ranks.get(bytes([value]), 0) for value in range(256)])
         # The rank of each two bytes, or -1.
         self._byte_pairs = np.full(1 << 16, -1, np.int32)
@@ -81,7 +96,11 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def _split(self, text: str) -> list[str]:
-        return self._split_ascii(text) if text.isascii() else self._split_any(text)
+        if text.isascii():
+            return self._split_ascii(text)
+        # Characters from U+10000 on take two units of UTF-16.
+        basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        return self._split_basic(text) if basic else self._split_any(text)
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers.
@@ -102,21 +121,24 @@ class Vocabulary:
             # Pieces in use come back from the older half; the rest is forgotten.
             self._older, self._known = self._known, {}
         known, older = self._known, self._older
-        fresh = set().union(*group) - known.keys()
-        for piece in fresh & older.keys():
-            known[piece] = older[piece]
         short, merged = [], []
-        for piece in fresh - older.keys():
+        # Looked up one by one: subtracting the keys would walk through all that is remembered.
+        for piece in filterfalse(known.__contains__, set().union(*group)):
+            if (ids := older.get(piece)) is not None:
+                known[piece] = ids
+                continue
             data = piece.encode()
             rank = self.ranks.get(data)
             if rank is not None:
                 known[piece] = rank.to_bytes(4, "little")
+            elif len(data) <= SHORT_BYTES:
+                short.append((len(data), piece, data))
             else:
-                (short if len(data) <= SHORT_BYTES else merged).append(piece)
-        short.sort(key=len)
+                merged.append(piece)
+        short.sort(key=itemgetter(0))
         for at in range(0, len(short), SHORT_AT_ONCE):
-            part = short[at : at + SHORT_AT_ONCE]
-            known.update(zip(part, self.merge_short([piece.encode() for piece in part])))
+            _, part, data = zip(*short[at : at + SHORT_AT_ONCE])
+            known.update(zip(part, self.merge_short(data)))
         known.update(zip(merged, self.merge([piece.encode() for piece in merged])))
         encoded = [b"".join(map(known.__getitem__, pieces)) for pieces in group]
         for piece in merged:
@@ -127,36 +149,43 @@ class Vocabulary:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def merge_short(self, pieces: list[bytes]) -> Iterator[bytes]:
-        """The same ids as :meth:`merge` gives, for pre-tokens of few bytes: one row of a matrix for each.
+    def merge_short(self, pieces: Sequence[bytes]) -> Iterator[bytes]:
+        """The same ids as :meth:`merge` gives, for pre-tokens of few bytes: one column of a matrix for each.
 
-        Every step merges the lowest, leftmost pair of all rows at once.
+        Every step merges the lowest, leftmost pair of all columns at once. Tokens stay in the row of their
+        first byte and are linked to their neighbours, so a step touches few cells of a column.
         """
         if not pieces:
             return
         none, lengths = self._none, np.fromiter(map(len, pieces), np.int64, len(pieces))
-        column = np.arange(lengths.max() + 1)  # the last column stays free
-        filled = column < lengths[:, None]
-        merged = np.full(filled.shape, none, np.int64)
-        merged[filled] = self._byte_numbers[np.frombuffer(b"".join(pieces), np.uint8)]
-        rows, tokens, pairs = np.arange(len(pieces)), merged, np.full(filled.shape, none, np.int64)
-        pairs[:, :-1] = self._pair_ranks(tokens[:, :-1], tokens[:, 1:])
+        border = lengths.max()  # the last row stays free: it lies before the first and after the last token
+        height, rows = border + 1, np.arange(border + 1)[:, None]
+        filled = (rows < lengths).T
+        values = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        ranks = np.full(len(values), none, np.int64)
+        ranks[:-1] = self._byte_pairs[values[:-1] << 8 | values[1:]]
+        ranks[ranks < 0] = none
+        ranks[lengths.cumsum() - 1] = none
+        tokens, pairs, after, before = (np.full((height, len(pieces)), none, np.int64) for _ in range(4))
+        tokens.T[filled], pairs.T[filled] = self._byte_numbers[values], ranks
+        pairs = pairs * height + rows  # the least of a column is its lowest pair, leftmost among equals
+        after[:], before[:] = rows + 1, rows - 1
+        after[lengths - 1, np.arange(len(pieces))] = before[0] = border
         while True:
-            at = pairs.argmin(1)
-            lowest = pairs[np.arange(len(rows)), at]
-            going = lowest < none
-            merged[rows[~going]] = tokens[~going]
-            rows, tokens, pairs, at, lowest = rows[going], tokens[going], pairs[going], at[going], lowest[going]
-            if not len(rows):
+            lowest, at = np.divmod(pairs.min(0), height)
+            column = np.flatnonzero(lowest < none)
+            if not len(column):
                 break
-            each, inner = np.arange(len(rows)), np.flatnonzero(at)
-            tokens = np.take_along_axis(tokens, np.minimum(column + (column > at[:, None]), column[-1]), 1)
-            pairs = np.take_along_axis(pairs, np.minimum(column + (column >= at[:, None]), column[-1]), 1)
-            tokens[each, at] = lowest
-            pairs[each, at] = self._pair_ranks(lowest, tokens[each, at + 1])
-            pairs[inner, at[inner] - 1] = self._pair_ranks(tokens[inner, at[inner] - 1], lowest[inner])
-        filled = merged < none
-        numbers = merged[filled]
+            lowest, at = lowest[column], at[column]
+            second, left = after[at, column], before[at, column]
+            end = after[second, column]
+            tokens[at, column], tokens[second, column] = lowest, none
+            after[at, column], before[end, column] = end, at
+            pairs[second, column] = none * height
+            pairs[at, column] = self._pair_ranks(lowest, tokens[end, column]) * height + at
+            pairs[left, column] = self._pair_ranks(tokens[left, column], lowest) * height + left
+        filled = tokens.T < none
+        numbers = tokens.T[filled]
         ids = np.where(numbers < none - 256, numbers, 0).astype("<u4").tobytes()
         yield from (ids[a:b] for a, b in pairwise([0, *(4 * filled.sum(1).cumsum()).tolist()]))
 

@@ -53,6 +53,14 @@ def test_ascii_text_splits_like_any_other():
     assert all(re.findall(byte_bpe.ASCII_PATTERN, text) == regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in texts)
 
 
+def test_text_of_the_basic_plane_splits_like_any_other():
+    pick, signs = random.Random(7), [*"   ''\n\n\tsdtrevm  aZ09-]^\\éß²½Ⅷ٣中\u0301\u2028\u3000\x1c\x85\xa0"]
+    texts = ["".join(pick.choices(signs, k=12)) for _ in range(20_000)]
+    every = "".join(f"{chr(c)}a {chr(c)}1" for c in range(0x10000) if not 0xD800 <= c < 0xE000)
+    split = re.compile(byte_bpe.basic_plane_pattern()).findall
+    assert all(split(text) == regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in [*texts, every])
+
+
 def test_bpe_of_odd_rows(odd_docs, no_docs):
     assert all(r.round_trip for r in verified_tokens(odd_docs, rank_file()).collect())
     assert verified_tokens(no_docs, rank_file()).count() == 0
