@@ -55,17 +55,18 @@ def cleanse(
     policy: JoinPolicy = DEFAULT_POLICY,
     dated: DataFrame | None = None,
     extra: Sequence[str] = (),
+    medians: DataFrame | None = None,
 ) -> DataFrame:
     """The 16-column working dataset from backfilled raw rows (row order left open).
 
     ``dated`` holds the rows that medians come from. The raw table serves as well as the backfilled
-    one, since medians use no zip, and saves their scan the backfill. ``extra`` names raw columns
-    to keep beside the 16.
+    one, since medians use no zip, and saves their scan the backfill. ``medians`` are used instead if
+    they are known already. ``extra`` names raw columns to keep beside the 16.
     """
     kept = backfilled.where(F.col("occurred_date_time").isNotNull())
     imputed = impute_from_groups(
         kept,
-        clearance_medians(backfilled if dated is None else dated),
+        clearance_medians(backfilled if dated is None else dated) if medians is None else medians,
         median_key_columns(),
         MEDIAN_KEYS,
         "clearance_date",

@@ -6,10 +6,12 @@ table and belongs to its bucket key, together with the key itself.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.session import work_folder
 
@@ -27,6 +29,25 @@ def write_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def _catalog_name(path: str) -> str:
+    return f"buckets_{hashlib.sha256(path.encode()).hexdigest()[:32]}"
+
+
+def store_buckets(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Store ``df`` at ``path`` in ``buckets`` by ``key``, each task its own rows; :func:`open_buckets` reads them."""
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(_catalog_name(path))
+
+
+def open_buckets(spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int) -> DataFrame:
+    """The table that :func:`store_buckets` left at ``path``, in this session or an earlier one."""
+    name = _catalog_name(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{place}'")
+    return spark.table(name)
+
+
 def store_by_key(df: DataFrame, key: str, row_id: str, rows_per_task: int = 2_000_000) -> tuple[DataFrame, int]:
     """``df`` and its :data:`PART` in buckets of about ``rows_per_task`` rows, and the number of buckets.
 

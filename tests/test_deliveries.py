@@ -61,6 +61,15 @@ def test_later_deliveries_keep_earlier_ones_and_untouched_months(spark, store):
     assert {(1, "STORED"), (7, "ONE"), (8, "TWO")} < set(reports(store)) and (8, "ONE") not in reports(store)
 
 
+def test_an_update_writes_only_changed_reports(spark, scratch):
+    store = IncidentStore(spark, f"{scratch}/incidents")
+    first = spark.range(1, 1001).select(F.col("id").alias("incident_number"), F.lit(dt.date(2020, 1, 5)).alias("report_date"))
+    store.begin(first.select(*(F.col(f.name) if f.name in first.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA)))
+    assert store.deliver(export(spark, "a.csv", 1, line("7", "CORRECTED"))) == ["2020-01"]
+    written = spark.read.option("recursiveFileLookup", True).parquet(store.raw.folders()["2020-01"])
+    assert written.count() < 10 and store.raw.read().count() == 1000 and (7, "CORRECTED") in reports(store)
+
+
 def test_a_new_donor_reaches_old_months(spark, store):
     store.deliver(export(spark, "a.csv", 1, line("7", "X", "02/01/2020", zip_code="NA"), line("8", "X", "03/01/2020")))
     store.refresh()
